@@ -162,6 +162,12 @@ class Warehouse:
         self._register(spec, path, {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: "1"}, replace_entry=False)
         return self.table(spec.name)
 
+    def replace(self, spec: TableSpec, rows: DataFrame, validate: bool = True) -> DataFrame:
+        """``CREATE OR REPLACE TABLE``: schema and rows replaced, visible only once written and checked."""
+        if self.exists(spec.name):
+            return self.publish(spec.name, rows, spec, validate=validate)
+        return self.create_table(spec, rows, validate=validate)
+
     def drop_table(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.fqn(name)}")
 
