@@ -63,6 +63,26 @@ def at_least_all(value: Column, subquery: DataFrame, column: str) -> Column:
         (stats.getField("n") == stats.getField("n_non_null")) & (value >= stats.getField("top")))
 
 
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
+                    buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (which must be a total order), with ``rank``.
+
+    Two rounds keep a large group from landing in one task: rows are first ranked within
+    (group, hash bucket) and only each bucket's top ``k`` survive, then the survivors (at most
+    ``k * buckets`` per group) are ranked per group. With a total order the result equals
+    a single ranking.
+    """
+    from pyspark.sql import Window
+
+    key_cols = [F.col(g) for g in group]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    first = (df.withColumn("_bucket", bucket)
+               .withColumn("_r", F.row_number().over(Window.partitionBy(*key_cols, F.col("_bucket")).orderBy(*order)))
+               .filter(F.col("_r") <= k).drop("_bucket", "_r"))
+    return (first.withColumn("rank", F.row_number().over(Window.partitionBy(*key_cols).orderBy(*order)))
+                 .filter(F.col("rank") <= k))
+
+
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """Every row whose ``column`` equals the largest value, ties kept (``>= ALL`` over itself)."""
     return df.filter(at_least_all(F.col(column), df, column))
