@@ -483,3 +483,24 @@ def transfer_batch_netted(spark: SparkSession, data_dir: str) -> DataFrame:
     except transfers.TransferRejected:
         return current
     return wh.publish("stocktrade", new, validate=False)
+
+
+def transfer_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply logged requests one by one in request order; publish the final trade snapshot.
+
+    Returns one row per distinct request: whether it was applied, and the two trades'
+    quantities after it (null for an unknown or null id).
+    """
+    wh = load_trades(spark, data_dir)
+    current = wh.table("stocktrade")
+    requests = read_table(spark, data_dir, "transfer_requests")
+    result_path = f"{wh.location}/_sequence"
+    transfers.apply_in_sequence(current, requests).write.parquet(result_path)
+    result = spark.read.parquet(result_path)
+    finals = result.filter(F.col("trade_id").isNotNull()).select(
+        F.col("trade_id").alias("_id"), F.col("final_quantity").alias("_q"))
+    snapshot = (current.join(finals, F.col("transaction_id") == F.col("_id"), "left")
+                       .withColumn("quantity", F.coalesce("_q", "quantity")).select(*TRADE_COLUMNS))
+    wh.publish("stocktrade", snapshot)
+    return result.filter(F.col("request_id").isNotNull()).select("request_id", "applied", "from_quantity",
+                                                                 "to_quantity")
