@@ -87,13 +87,15 @@ def judge_trades(stocktrade: DataFrame, companies: DataFrame) -> DataFrame:
     id holding a large share of the rows reaches each shuffle pre-aggregated.
     """
     rows = stocktrade.select(*TRADE_COLUMNS).groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    conflicts = (rows.filter(F.col("transaction_id").isNotNull())
-                     .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_versions"))
+    # Both branches start from the same aggregate, so Spark reuses its shuffle instead of
+    # scanning twice. The null-safe join below keeps the optimizer from adding a not-null
+    # filter to one branch only; a null id is never flagged, as its conflict id is null.
+    conflicts = (rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_versions"))
                      .filter(F.col("_versions") > 1)
                      .select(F.col("transaction_id").alias("_conflict_id")))
     known = companies.select(F.col("tickerSymbol").alias("_company_ticker"))
     judged = join_small(rows, known, F.col("tickerSymbol") == F.col("_company_ticker"), "left")
-    judged = judged.join(conflicts, F.col("transaction_id") == F.col("_conflict_id"), "left")
+    judged = judged.join(conflicts, F.col("transaction_id").eqNullSafe(F.col("_conflict_id")), "left")
     unknown = F.when(F.col("tickerSymbol").isNotNull() & F.col("_company_ticker").isNull(), F.lit("unknown_ticker"))
     duplicate = F.when(F.col("_conflict_id").isNotNull(), F.lit("duplicate_id"))
     rules = F.array_compact(F.concat(broken_rules(TRADE_ROW_RULES), F.array(unknown, duplicate)))

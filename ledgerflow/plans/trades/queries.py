@@ -57,7 +57,9 @@ def load_trades(spark: SparkSession, data_dir: str, namespace: str | None = None
     judge_trades(trades, companies).write.parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     wh.create_table(COMPANY_SPEC, companies)
-    wh.create_table(TRADE_SPEC, valid_from_judged(judged), validate=True)
+    # The judge applied every rule of the trade table (row rules, key, foreign key against
+    # the same published companies), so the valid rows need no second validation pass.
+    wh.create_table(TRADE_SPEC, valid_from_judged(judged), validate=False)
     wh.create_table(TableSpec("trade_quarantine", QUARANTINE_SCHEMA), quarantine_from_judged(judged), validate=False)
     return wh
 
@@ -216,10 +218,10 @@ def alter_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- mutations
-def _publish_or_keep(wh: Warehouse, name: str, snapshot: DataFrame) -> DataFrame:
+def _publish_or_keep(wh: Warehouse, name: str, snapshot: DataFrame, changed: list[str] | None = None) -> DataFrame:
     """Publish a mutated snapshot; if it breaks the rules, keep (and return) the old one."""
     try:
-        return wh.publish(name, snapshot)
+        return wh.publish(name, snapshot, changed=changed)
     except RuleViolation:
         return wh.table(name)
 
@@ -231,7 +233,7 @@ def update_where(spark: SparkSession, data_dir: str, factor: float = 2, threshol
     price = F.col("price")
     new = mutations.update_where(current, price < F.lit(threshold),
                                  {"price": to_float32(price.cast("double") * F.lit(float(factor)))})
-    return _publish_or_keep(wh, "stocktrade", new)
+    return _publish_or_keep(wh, "stocktrade", new, changed=["price"])
 
 
 def update_company_suffix(spark: SparkSession, data_dir: str, pattern: str = "N%",
@@ -244,7 +246,7 @@ def update_company_suffix(spark: SparkSession, data_dir: str, pattern: str = "N%
     current = wh.table("stockinfo")
     new = mutations.update_where(current, F.col("tickerSymbol").like(pattern),
                                  {"company_name": F.concat(F.col("company_name"), F.lit(suffix))})
-    return _publish_or_keep(wh, "stockinfo", new)
+    return _publish_or_keep(wh, "stockinfo", new, changed=["company_name"])
 
 
 def update_returning(spark: SparkSession, data_dir: str, factor: float = 1.10, threshold: float = 20000) -> DataFrame:
@@ -260,7 +262,7 @@ def update_returning(spark: SparkSession, data_dir: str, factor: float = 1.10, t
     flagged = current.withColumn("_matched", mutations.matched(price <= F.lit(threshold))).select(
         "transaction_id", "_matched")
     try:
-        published = wh.publish("stocktrade", new)
+        published = wh.publish("stocktrade", new, changed=["price"])
     except RuleViolation:
         return spark.createDataFrame([], "tickersymbol string, tradetype string, new_price float")
     # Matches are judged on the old snapshot; values are read from the published one.
@@ -273,7 +275,8 @@ def update_returning(spark: SparkSession, data_dir: str, factor: float = 1.10, t
 def delete_where(spark: SparkSession, data_dir: str, threshold: int = 5000) -> DataFrame:
     """Remove valid trades with quantity above ``threshold`` and publish the rest."""
     wh = load_trades(spark, data_dir)
-    return wh.publish("stocktrade", mutations.delete_where(wh.table("stocktrade"), F.col("quantity") > threshold))
+    return wh.publish("stocktrade", mutations.delete_where(wh.table("stocktrade"), F.col("quantity") > threshold),
+                      changed=[])
 
 
 def insert_serial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +366,8 @@ def matview_refresh(spark: SparkSession, data_dir: str, threshold: int = 5000) -
     """Store the top-bought result, delete large trades, then refresh the stored result in full."""
     wh = load_trades(spark, data_dir)
     wh.materialize("stockHighestPurchases", top_bought_sql(wh))
-    wh.publish("stocktrade", mutations.delete_where(wh.table("stocktrade"), F.col("quantity") > threshold))
+    wh.publish("stocktrade", mutations.delete_where(wh.table("stocktrade"), F.col("quantity") > threshold),
+               changed=[])
     return wh.refresh("stockHighestPurchases")
 
 
@@ -501,6 +505,6 @@ def transfer_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("trade_id").alias("_id"), F.col("final_quantity").alias("_q"))
     snapshot = (current.join(finals, F.col("transaction_id") == F.col("_id"), "left")
                        .withColumn("quantity", F.coalesce("_q", "quantity")).select(*TRADE_COLUMNS))
-    wh.publish("stocktrade", snapshot)
+    wh.publish("stocktrade", snapshot, changed=["quantity"])
     return result.filter(F.col("request_id").isNotNull()).select("request_id", "applied", "from_quantity",
                                                                  "to_quantity")

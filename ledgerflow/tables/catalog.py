@@ -172,12 +172,17 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.fqn(name)}")
 
     def publish(self, name: str, df: DataFrame, spec: TableSpec | None = None, validate: bool = True,
-                extra_properties: dict[str, str] | None = None) -> DataFrame:
+                extra_properties: dict[str, str] | None = None, changed: Sequence[str] | None = None) -> DataFrame:
         """Replace ``name``'s contents with ``df``, all or nothing.
 
         The new rows are written once, then checked from the written files against the
         table's rules, key and foreign keys, and against the foreign keys of tables that
         reference this one. Only a clean snapshot becomes current.
+
+        ``changed`` names the only columns whose values differ from the current snapshot
+        (``()`` when rows were only removed). Rules that read none of them, and the key and
+        foreign-key checks when their columns are untouched, cannot fail and are skipped;
+        the check of referencing tables always runs.
         """
         props = self.properties(name)
         old_spec = TableSpec.from_json(props[SPEC_PROPERTY])
@@ -186,7 +191,7 @@ class Warehouse:
         layout = props.get(LAYOUT_PROPERTY)
         path, snap = self._write_snapshot(name, df, spec, version, layout.split(",") if layout else None)
         if validate:
-            self.check(spec, snap)
+            self.check(narrowed(spec, changed) if changed is not None and spec == old_spec else spec, snap)
             for child in self.referencing(name):
                 child_spec = self.spec(child)
                 for fk in child_spec.foreign_keys:
@@ -306,6 +311,19 @@ class Warehouse:
         self._set_properties(name, {HIGH_WATER_PROPERTY: str(max(value, self.high_water(name)))})
 
 
+def narrowed(spec: TableSpec, changed: Sequence[str]) -> TableSpec:
+    """The part of ``spec`` that a change to only the ``changed`` columns can break."""
+    from dataclasses import replace
+
+    touched = set(changed)
+    return replace(
+        spec,
+        rules=tuple(r for r in spec.rules if touched & set(r.columns)),
+        key=spec.key if touched & set(spec.key) else (),
+        foreign_keys=tuple(fk for fk in spec.foreign_keys if fk.column in touched),
+    )
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
