@@ -22,8 +22,11 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join, broadcasting ``small`` only when its row count is proven small.
 
-    Beyond the bound the join is left to the planner (sort-merge or shuffled hash join, with
-    adaptive skew splitting), so a side that grows with the data never overflows memory.
+    Meant for a dimension read straight from a table (a filtered scan), where the bounded
+    count is cheap. Beyond the bound the join is left to the planner (sort-merge or shuffled
+    hash join, with adaptive skew splitting), so a side that grows with the data never
+    overflows memory. Sides derived by aggregates use a plain join instead: adaptive
+    execution broadcasts them only after measuring their materialized size.
     """
     if has_at_most(small, max_rows):
         return big.join(F.broadcast(small), on, how)

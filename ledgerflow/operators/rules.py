@@ -120,5 +120,5 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column:
     """
     counted = (child.filter(F.col(quote(column)).isNotNull())
                     .groupBy(quote(column)).agg(F.count(F.lit(1)).alias("n_rows")))
-    parents = parent.select(F.col(quote(parent_column)).alias("_parent_key")).distinct()
+    parents = parent.select(F.col(quote(parent_column)).alias("_parent_key"))
     return join_small(counted, parents, F.col(quote(column)) == F.col("_parent_key"), "left_anti")

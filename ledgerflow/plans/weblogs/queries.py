@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...operators.relational import join_small
 from ...sources.files import read_table
 from ...streaming import weblogs as stream
 
@@ -50,7 +49,7 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.
     estimates = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("hits"),
                                                F.approx_count_distinct("client_ip", rsd).alias("estimate"))
     small_days = estimates.filter(F.col("estimate") <= exact_below).select("event_date")
-    exact = (join_small(rows, small_days, "event_date", "left_semi").groupBy("event_date")
+    exact = (rows.join(small_days, "event_date", "left_semi").groupBy("event_date")
              .agg(F.count_distinct("client_ip").alias("exact")))
     return (estimates.join(exact, "event_date", "left")
                      .select("event_date", "hits", F.coalesce("exact", "estimate").cast("long").alias("visitors")))
