@@ -112,3 +112,15 @@ def retail_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Data
              .agg(F.sum("Quantity").cast("long").alias("units")))
     ranked = top_k_per_group(units, ["Country"], [F.col("units").desc(), F.col("ProductID").asc()], k)
     return ranked.select("Country", F.col("rank").cast("int").alias("rank"), "ProductID", "units")
+
+
+def retail_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer over the cleaned lines: invoices, lines, units, revenue, first and last
+    order time, and cancelled lines (invoice ids starting with 'C')."""
+    lines = cleaned_retail(spark, data_dir)
+    return (lines.groupBy("CustomerID")
+                 .agg(F.count_distinct("OrderID").alias("invoices"), F.count(F.lit(1)).alias("lines"),
+                      F.sum("Quantity").cast("long").alias("units"),
+                      F.sum(F.col("Quantity").cast("double") * F.col("UnitPrice")).alias("revenue"),
+                      F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
+                      F.count(F.when(F.col("OrderID").startswith("C"), 1)).alias("cancelled_lines")))

@@ -225,6 +225,16 @@ def taxi_zone_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sum("fare_amount").alias("fare"), F.sum("total_amount").alias("revenue")))
 
 
+def taxi_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pick-up date and payment type over the cleaned trips: trips, fares, tips, and the
+    tip rate (tips over fares; null when the fares sum to zero)."""
+    cleaned = clean_trips(raw_trips(spark, data_dir))
+    sums = (cleaned.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "payment_type")
+                   .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare"),
+                        F.sum("tip_amount").alias("tips")))
+    return sums.withColumn("tip_rate", F.when(F.col("fare") != 0, F.col("tips") / F.col("fare")))
+
+
 def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th-percentile fare per pick-up zone, with exact trip counts.
 

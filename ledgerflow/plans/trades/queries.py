@@ -136,6 +136,26 @@ def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(price, F.lit(34548).cast("float")).alias("bonus_value"))
 
 
+def trade_activity_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company with valid trades: buy and sell counts and quantities, and total traded value.
+
+    Types are compared exactly ('buy' or 'B' count in neither column, but in the value).
+    The aggregate runs on the trades first and meets the company names after, so the join
+    sees one row per ticker.
+    """
+    valid = _valid(spark, data_dir)
+    buy, sell = F.col("tradeType") == "BUY", F.col("tradeType") == "SELL"
+    per_ticker = valid.groupBy("tickerSymbol").agg(
+        F.count(F.when(buy, 1)).alias("buys"), F.count(F.when(sell, 1)).alias("sells"),
+        F.coalesce(F.sum(F.when(buy, F.col("quantity"))), F.lit(0)).cast("long").alias("bought_quantity"),
+        F.coalesce(F.sum(F.when(sell, F.col("quantity"))), F.lit(0)).cast("long").alias("sold_quantity"),
+        F.sum(F.col("price").cast("double")).alias("traded_value"))
+    companies = _companies(spark, data_dir).withColumnRenamed("tickerSymbol", "_ticker")
+    return (join_small(per_ticker, companies, F.col("tickerSymbol") == F.col("_ticker"), "inner")
+            .select("tickerSymbol", "company_name", "buys", "sells", "bought_quantity", "sold_quantity",
+                    "traded_value"))
+
+
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """``UNION`` of the BUY, SELL, 'B' and SELL branches: distinct rows with those exact types.
 

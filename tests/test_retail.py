@@ -16,7 +16,7 @@ from .compare import assert_matches_sql
 PKG = "ledgerflow.plans.retail"
 
 
-@pytest.mark.parametrize("name", ["retail_sales_by_country", "retail_top_products"])
+@pytest.mark.parametrize("name", ["retail_sales_by_country", "retail_top_products", "retail_customer_summary"])
 def test_query_matches_reference_sql(spark, medium_dir, name):
     assert_matches_sql(getattr(q, name)(spark, medium_dir), medium_dir, load_sql(PKG, name))
 

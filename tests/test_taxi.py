@@ -12,7 +12,8 @@ from ledgerflow.tables.catalog import Warehouse
 from .compare import assert_matches_sql, duck
 
 ORACLE_QUERIES = ["etl_taxi_parquet", "copy_into_purge", "write_create_new", "etl_convert_formats",
-                  "write_jdbc_batched", "profile_columns", "taxi_quality_report", "taxi_zone_daily"]
+                  "write_jdbc_batched", "profile_columns", "taxi_quality_report", "taxi_zone_daily",
+                  "taxi_payment_mix"]
 
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
