@@ -89,3 +89,20 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """Every row whose ``column`` equals the largest value, ties kept (``>= ALL`` over itself)."""
     return df.filter(at_least_all(F.col(column), df, column))
+
+
+def scalar_lookup(df: DataFrame, key: str, value, column: str) -> Column:
+    """``(SELECT column FROM df WHERE key = value)`` as a scalar subquery; null when no row matches."""
+    return df.filter(F.col(key) == F.lit(value)).select(F.max(F.col(column))).scalar()
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
+    """``VALUES (...), (...)`` typed by ``schema``: every literal is read as text and cast.
+
+    Quoted numbers such as ``'175.50'`` are coerced to the column type; text that does not fit
+    (``'abc'`` into a number) raises under ANSI casts instead of becoming null.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    as_text = [tuple(None if v is None else str(v) for v in row) for row in rows]
+    return spark.createDataFrame(as_text, text).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -100,7 +100,7 @@ def frequent_buys_of(valid: DataFrame, threshold: int = 3) -> DataFrame:
                  .groupBy("tickerSymbol").agg(F.count(F.lit(1)).alias("stockCount"))
                  .filter(F.col("stockCount") >= threshold)
                  .select("tickerSymbol", F.lit("BUY").alias("tradeType"), "stockCount")
-                 .orderBy(F.col("stockCount").desc(), "tickerSymbol"))
+                 .orderBy(F.col("stockCount").desc_nulls_first(), "tickerSymbol"))
 
 
 def frequent_buys(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
@@ -319,10 +319,7 @@ def insert_trades(wh: Warehouse, batch: DataFrame, order_by: list[str]) -> DataF
     numbered = mutations.assign_serial(batch, order_by, start, "_new_id").drop(*[c for c in [spec.serial] if c in batch.columns])
     numbered = numbered.withColumnRenamed("_new_id", spec.serial)
     rows = mutations.fill_defaults(numbered, spec.schema, spec.defaults)
-    new_rows_path = f"{wh.location}/_inserts/{uuid.uuid4().hex[:8]}"
-    rows.write.parquet(new_rows_path)
-    new_rows = wh.spark.read.schema(spec.schema).parquet(new_rows_path)
-    wh.publish("stocktrade", current.unionByName(new_rows))
+    new_rows = wh.append("stocktrade", rows)
     issued = new_rows.agg(F.max(spec.serial)).first()[0]
     if issued is not None:
         wh.bump_high_water("stocktrade", int(issued))

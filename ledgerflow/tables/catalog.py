@@ -212,6 +212,30 @@ class Warehouse:
             self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
         return self.table(name)
 
+    def append(self, name: str, rows: DataFrame, validate: bool = True) -> DataFrame:
+        """``INSERT INTO``: add rows to the current snapshot, all or nothing; returns the added rows.
+
+        The new rows are staged and checked on their own: row rules, foreign keys, and the key
+        both among themselves and against the table (a semi-join on the key, not a re-check of
+        every old row). They are then added with ``insertInto``, a single job commit, so old
+        files are never rewritten.
+        """
+        spec = self.spec(name)
+        staged_path = f"{self.location}/_append/{name}-{uuid.uuid4().hex[:8]}"
+        conform(rows, spec.schema).write.parquet(staged_path)
+        staged = self.spark.read.schema(spec.schema).parquet(staged_path)
+        if validate:
+            self.check(replace_spec(spec, key=()), staged)
+            if spec.key:
+                keys = [quote(k) for k in spec.key]
+                clash = staged.select(*keys).join(self.table(name).select(*keys), list(spec.key), "left_semi")
+                sample = key_conflicts(staged, spec.key).select(*keys).unionByName(clash).limit(20).collect()
+                if sample:
+                    raise RuleViolation(name, [(spec.key_rule, tuple(r)) for r in sample])
+        staged.write.insertInto(self.fqn(name))
+        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+        return staged
+
     # --------------------------------------------------------------- schema
     def add_rules(self, name: str, rules: Sequence[Rule], key: str) -> DataFrame:
         """``ALTER TABLE ADD CHECK``: judge every current row; add all rules only if none breaks.
@@ -311,6 +335,12 @@ class Warehouse:
         self._set_properties(name, {HIGH_WATER_PROPERTY: str(max(value, self.high_water(name)))})
 
 
+def replace_spec(spec: TableSpec, **changes) -> TableSpec:
+    from dataclasses import replace
+
+    return replace(spec, **changes)
+
+
 def narrowed(spec: TableSpec, changed: Sequence[str]) -> TableSpec:
     """The part of ``spec`` that a change to only the ``changed`` columns can break."""
     from dataclasses import replace
