@@ -1 +1 @@
-SELECT DISTINCT * FROM taxi_trips
+SELECT DISTINCT * FROM ({trips_zero_normalized})
