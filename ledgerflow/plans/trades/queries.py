@@ -43,12 +43,13 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- publishing
-def load_trades(spark: SparkSession, data_dir: str, namespace: str | None = None) -> Warehouse:
+def load_trades(spark: SparkSession, data_dir: str, namespace: str | None = None,
+                with_quarantine: bool = True) -> Warehouse:
     """Judge incoming trades and companies, then publish companies, valid trades and the quarantine.
 
     Every check runs before anything is published: the judged rows (distinct rows, copy
     counts, broken rules) are written once and both the published table and the quarantine
-    are read from that write.
+    are read from that write. Jobs that only change the valid trades skip the quarantine.
     """
     wh = Warehouse(spark, namespace or f"trades_{uuid.uuid4().hex[:10]}")
     trades, companies_raw = _raw(spark, data_dir)
@@ -60,7 +61,9 @@ def load_trades(spark: SparkSession, data_dir: str, namespace: str | None = None
     # The judge applied every rule of the trade table (row rules, key, foreign key against
     # the same published companies), so the valid rows need no second validation pass.
     wh.create_table(TRADE_SPEC, valid_from_judged(judged), validate=False)
-    wh.create_table(TableSpec("trade_quarantine", QUARANTINE_SCHEMA), quarantine_from_judged(judged), validate=False)
+    if with_quarantine:
+        wh.create_table(TableSpec("trade_quarantine", QUARANTINE_SCHEMA), quarantine_from_judged(judged),
+                        validate=False)
     return wh
 
 
@@ -230,7 +233,7 @@ def alter_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the existing valid trades breaking an added rule; empty when both were added.
     """
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     broken = wh.add_rules("stocktrade", [TICKER_LENGTH_3, TRADE_TYPE_BUY_SELL], key="transaction_id")
     if "trade_type_buy_sell" in {r.name for r in wh.spec("stocktrade").rules}:
         wh.drop_rule("stocktrade", "trade_type_buy_sell")
@@ -248,7 +251,7 @@ def _publish_or_keep(wh: Warehouse, name: str, snapshot: DataFrame, changed: lis
 
 def update_where(spark: SparkSession, data_dir: str, factor: float = 2, threshold: float = 10000) -> DataFrame:
     """Multiply the price of valid trades priced below ``threshold`` by ``factor``, all or nothing."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     price = F.col("price")
     new = mutations.update_where(current, price < F.lit(threshold),
@@ -262,7 +265,7 @@ def update_company_suffix(spark: SparkSession, data_dir: str, pattern: str = "N%
 
     A new name over 255 characters rejects the whole update.
     """
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stockinfo")
     new = mutations.update_where(current, F.col("tickerSymbol").like(pattern),
                                  {"company_name": F.concat(F.col("company_name"), F.lit(suffix))})
@@ -274,7 +277,7 @@ def update_returning(spark: SparkSession, data_dir: str, factor: float = 1.10, t
 
     The snapshot is published first; if it breaks the rules nothing is returned.
     """
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     price = F.col("price")
     new, _ = mutations.update_returning(current, price <= F.lit(threshold),
@@ -294,7 +297,7 @@ def update_returning(spark: SparkSession, data_dir: str, factor: float = 1.10, t
 
 def delete_where(spark: SparkSession, data_dir: str, threshold: int = 5000) -> DataFrame:
     """Remove valid trades with quantity above ``threshold`` and publish the rest."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     return wh.publish("stocktrade", mutations.delete_where(wh.table("stocktrade"), F.col("quantity") > threshold),
                       changed=[])
 
@@ -305,7 +308,7 @@ def insert_serial(spark: SparkSession, data_dir: str) -> DataFrame:
     The batch is the valid trades' ticker, type, price and quantity in id order. Ids come
     from the high-water mark kept with the table; the platform takes its default.
     """
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     return insert_trades(wh, wh.table("stocktrade").select("transaction_id", "tickerSymbol", "tradeType", "price",
                                                            "quantity"), order_by=["transaction_id"])
 
@@ -328,7 +331,7 @@ def insert_trades(wh: Warehouse, batch: DataFrame, order_by: list[str]) -> DataF
 
 def truncate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the company table and every table that references it; report rows left."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     emptied = wh.truncate("stockinfo", cascade=True)
     counts = [(t, wh.table(t).count()) for t in emptied]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
@@ -340,13 +343,13 @@ DESCRIPTION_RULE = check_rule("description_not_empty", "description <> ''", ["de
 
 def table_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a nullable ``description`` column with a non-empty rule; old rows get null."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     return wh.add_column("stocktrade", DESCRIPTION, [DESCRIPTION_RULE])
 
 
 def table_drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add, then drop, ``description``: its rule and the views reading it go with it."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     wh.add_column("stocktrade", DESCRIPTION, [DESCRIPTION_RULE])
     wh.create_view("tradeDescriptions", f"SELECT transaction_id, description FROM {wh.fqn('stocktrade')}")
     wh.create_view("pricePerShare", price_per_share_view_sql(wh))
@@ -369,19 +372,19 @@ def top_bought_sql(wh: Warehouse) -> str:
 
 def view_simple(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live view ``pricePerShare`` over the published trades."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     return wh.create_view("pricePerShare", price_per_share_view_sql(wh))
 
 
 def view_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live view ``stockHighestPurchases``: the top-bought tickers over the current trades."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     return wh.create_view("stockHighestPurchases", top_bought_sql(wh))
 
 
 def matview_refresh(spark: SparkSession, data_dir: str, threshold: int = 5000) -> DataFrame:
     """Store the top-bought result, delete large trades, then refresh the stored result in full."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     wh.materialize("stockHighestPurchases", top_bought_sql(wh))
     wh.publish("stocktrade", mutations.delete_where(wh.table("stocktrade"), F.col("quantity") > threshold),
                changed=[])
@@ -401,7 +404,7 @@ def point_lookup(spark: SparkSession, data_dir: str, transaction_id: int | None
 
     Without an id, looks up the smallest valid id with its ticker.
     """
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     wh.cluster_by("stocktrade", ["transaction_id", "tickerSymbol"])
     if transaction_id is None:
         first = wh.table("stocktrade").orderBy("transaction_id").select("transaction_id", "tickerSymbol").first()
@@ -415,7 +418,7 @@ def point_lookup(spark: SparkSession, data_dir: str, transaction_id: int | None
 def _transfer(spark: SparkSession, data_dir: str, column: str, transfer: transfers.Transfer, guard: str,
               on_missing: str = "reject") -> DataFrame:
     """Run one guarded transfer on the published trades; a rejection keeps the snapshot."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     try:
         new = transfers.apply_transfer(current, column, transfer, guard, rules=TRADE_ROW_RULES,
@@ -483,7 +486,7 @@ def staged_transfer(table: DataFrame, column: str, from_id: int, to_id: int, amo
 def transfer_staged(spark: SparkSession, data_dir: str, from_id: int = 1, to_id: int = 2,
                     amount: float = 5000) -> DataFrame:
     """Debit then credit quantity in two checked stages; any failure keeps the snapshot."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     try:
         new = staged_transfer(current, "quantity", from_id, to_id, amount)
@@ -494,7 +497,7 @@ def transfer_staged(spark: SparkSession, data_dir: str, from_id: int = 1, to_id:
 
 def transfer_batch_netted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all logged requests at once, netted per trade; publish everything or nothing."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     requests = read_table(spark, data_dir, "transfer_requests")
     good, rejected = transfers.split_requests(requests, current)
@@ -512,7 +515,7 @@ def transfer_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per distinct request: whether it was applied, and the two trades'
     quantities after it (null for an unknown or null id).
     """
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     requests = read_table(spark, data_dir, "transfer_requests")
     result_path = f"{wh.location}/_sequence"

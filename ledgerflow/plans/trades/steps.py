@@ -43,7 +43,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a namespace, load the valid trades into it, and read them back through it."""
-    wh = load_trades(spark, data_dir, f"namespace_{uuid.uuid4().hex[:10]}")
+    wh = load_trades(spark, data_dir, f"namespace_{uuid.uuid4().hex[:10]}", with_quarantine=False)
     spark.catalog.setCurrentDatabase(wh.namespace)
     try:
         return spark.table("stocktrade")
@@ -65,14 +65,14 @@ def table_create_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matview_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the top-bought result as a table (created again: replaced, no error)."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     wh.materialize("stockHighestPurchases", top_bought_sql(wh))
     return wh.materialize("stockHighestPurchases", top_bought_sql(wh))
 
 
 def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trades stored range-partitioned and sorted by (transaction_id, tickerSymbol)."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     return wh.cluster_by("stocktrade", ["transaction_id", "tickerSymbol"])
 
 
@@ -222,7 +222,7 @@ def fn_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert by column list: the valid trades again under new ids, platform omitted so it takes
     its default. Returns the inserted rows."""
-    wh = load_trades(spark, data_dir)
+    wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     top = current.agg(F.max("transaction_id")).first()[0] or 0
     batch = current.select((F.col("transaction_id") + F.lit(int(top))).alias("transaction_id"),
