@@ -276,7 +276,7 @@ def tip_model(trips: DataFrame, train_from: dt.date, train_to: dt.date, test_fro
     regression = LinearRegression(featuresCol="features", labelCol="tip_amount", loss="huber", maxIter=50,
                                   regParam=0.0)
     model = Pipeline(stages=[assembler, regression]).fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     stats = train.agg(F.count(F.lit(1)).alias("n_train"), F.avg("tip_amount").alias("mean_tip")).first()
     mean_tip = float(stats["mean_tip"] or 0.0)
     scored = model.transform(test)

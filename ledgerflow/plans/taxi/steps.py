@@ -15,7 +15,7 @@ from ...operators.cleaning import drop_duplicates as distinct_rows
 from ...operators.cleaning import drop_missing as complete_rows
 from ...session import run_folder
 from ...sinks.files import TIMESTAMP_TEXT, write_csv as csv_sink, write_parquet as parquet_sink
-from ...sinks.staging import FileFormat, copy_into as copy_staged, read_staged, list_files, stage_files as stage
+from ...sinks.staging import FileFormat, copy_into as copy_staged, read_staged, stage_files as stage
 from ...sources.files import read_parquet
 from ...tables.catalog import Warehouse
 from ...tables.spec import TableSpec
@@ -43,16 +43,16 @@ def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned trips staged as CSV files in a fresh per-run folder, read back from the stage."""
-    folder = stage(clean_trips(raw_trips(spark, data_dir)), f"{run_folder(spark, 'stage')}", "taxi_trips")
-    return read_staged(spark, list_files(spark, folder), TAXI_SCHEMA, FileFormat())
+    staged = stage(clean_trips(raw_trips(spark, data_dir)), f"{run_folder(spark, 'stage')}", "taxi_trips")
+    return read_staged(spark, list(staged.files), TAXI_SCHEMA, FileFormat())
 
 
 def copy_into(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged files into a target by column position with a named format, keeping the files."""
     wh = Warehouse(spark, f"copy_{uuid.uuid4().hex[:10]}")
     wh.create_table(TableSpec("taxi_trips", TAXI_SCHEMA), validate=False)
-    folder = stage(clean_trips(raw_trips(spark, data_dir)), f"{wh.location}/_stage", "taxi_trips")
-    copy_staged(spark, wh.fqn("taxi_trips"), folder, FileFormat(), f"{wh.location}/_load_history/taxi_trips",
+    staged = stage(clean_trips(raw_trips(spark, data_dir)), f"{wh.location}/_stage", "taxi_trips")
+    copy_staged(spark, wh.fqn("taxi_trips"), staged, FileFormat(), f"{wh.location}/_load_history/taxi_trips",
                 purge=False)
     return wh.table("taxi_trips")
 

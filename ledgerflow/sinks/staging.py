@@ -4,7 +4,7 @@ The stage is a fresh folder per run, named by target and run time, so resetting
 deletes anything. A load reads every staged file once with a named format, appends the rows
 to the target through Spark's job commit, records the files it loaded, and only then deletes
 them; a file already recorded is never loaded again, even if a crash kept it from being
-deleted.
+deleted. Only files written by :func:`stage_files` in the same run are ever deleted.
 """
 
 from __future__ import annotations
@@ -34,12 +34,20 @@ class FileFormat:
     encoding: str = "UTF-8"
 
 
-def stage_files(df: DataFrame, stage_root: str, target: str) -> str:
+@dataclass(frozen=True)
+class Stage:
+    """A stage folder filled by this run, and the files this run wrote into it."""
+
+    folder: str
+    files: tuple[str, ...]
+
+
+def stage_files(df: DataFrame, stage_root: str, target: str) -> Stage:
     """Write ``df`` as headed CSV files into a new folder ``<stage_root>/<target>-<time>-<id>``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     folder = f"{stage_root.rstrip('/')}/{target}-{stamp}-{uuid.uuid4().hex[:8]}"
     write_csv(df, folder)
-    return folder
+    return Stage(folder, tuple(list_files(df.sparkSession, folder)))
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[str]:
@@ -88,15 +96,17 @@ def read_staged(spark: SparkSession, files: list[str], schema: T.StructType, fmt
     return raw.select(*[cast(f) for f in schema.fields])
 
 
-def copy_into(spark: SparkSession, target_fqn: str, stage_folder: str, fmt: FileFormat, history_path: str,
+def copy_into(spark: SparkSession, target_fqn: str, stage: Stage, fmt: FileFormat, history_path: str,
               purge: bool = True) -> int:
     """``COPY INTO target FROM @stage FILE_FORMAT = fmt [PURGE = TRUE]``; returns files loaded.
 
     Files named in the load history are skipped. The rows are appended with ``insertInto``
-    (one atomic job commit), the history is appended next, and only then are files deleted.
+    (one atomic job commit), the history is appended next, and only then are the stage's
+    files deleted (files this run staged; nothing else in the folder).
     """
     target_schema = spark.table(target_fqn).schema
-    staged = list_files(spark, stage_folder)
+    present = set(list_files(spark, stage.folder))
+    staged = [f for f in stage.files if f in present]
     try:
         seen = {r[0] for r in spark.read.parquet(history_path).select("file").collect()}
     except Exception:
@@ -107,5 +117,5 @@ def copy_into(spark: SparkSession, target_fqn: str, stage_folder: str, fmt: File
         rows.write.insertInto(target_fqn)
         spark.createDataFrame([(f,) for f in fresh], "file string").write.mode("append").parquet(history_path)
     if purge:
-        delete_files(spark, [f for f in staged if f in seen or f in fresh])
+        delete_files(spark, staged)
     return len(fresh)

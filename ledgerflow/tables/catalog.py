@@ -66,9 +66,6 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.fqn(name))
 
-    def drop_namespace(self) -> None:
-        self.spark.sql(f"DROP SCHEMA IF EXISTS {quote(self.namespace)} CASCADE")
-
     def properties(self, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.fqn(name)}").collect()
         return {r["key"]: r["value"] for r in rows}

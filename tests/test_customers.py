@@ -65,7 +65,6 @@ def test_over_long_value_fails_load_and_keeps_target(spark):
     with pytest.raises(RuleViolation):
         q.load_customers(spark.createDataFrame(base + bad, schema), wh)
     assert [r["customer_id"] for r in wh.table("customer_detail").collect()] == [7]
-    wh.drop_namespace()
 
 
 def test_csv_inference_reads_tokens_as_null(spark, scratch):

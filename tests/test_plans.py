@@ -44,7 +44,6 @@ def test_point_lookup_pushes_key_into_scan(spark, small_dir):
     wh.cluster_by("stocktrade", ["transaction_id", "tickerSymbol"])
     text = plan_text(point_lookup_in(wh, 42, "ABC"))
     assert "PushedFilters: [IsNotNull(transaction_id), IsNotNull(tickerSymbol), EqualTo(transaction_id,42)" in text
-    wh.drop_namespace()
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):

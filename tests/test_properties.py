@@ -59,7 +59,6 @@ def test_rejected_publish_changes_nothing(spark):
     with pytest.raises(RuleViolation):
         wh.publish("stocktrade", bad)
     assert sorted(map(tuple, wh.table("stocktrade").collect())) == before
-    wh.drop_namespace()
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 11])

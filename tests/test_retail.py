@@ -49,4 +49,3 @@ def test_bad_quantity_fails_the_load(spark, scratch):
     with pytest.raises(Exception):
         q.load_retail(spark, "file://" + scratch, "bad.csv", wh)
     assert not wh.exists("online_retail")
-    wh.drop_namespace()

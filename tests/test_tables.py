@@ -18,9 +18,7 @@ from ledgerflow.tables.spec import TableSpec
 
 @pytest.fixture()
 def wh(spark):
-    w = Warehouse(spark, f"tables_{uuid.uuid4().hex[:8]}")
-    yield w
-    w.drop_namespace()
+    return Warehouse(spark, f"tables_{uuid.uuid4().hex[:8]}")
 
 
 def test_seed_reruns_append_with_new_ids(wh):

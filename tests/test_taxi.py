@@ -51,7 +51,6 @@ def test_parquet_load_replaces_target_on_rerun(spark, small_dir):
     again, report2 = q.load_trips_parquet(spark, source, wh)
     assert again.count() == n == report.rows == report2.rows
     assert report.columns == 19
-    wh.drop_namespace()
 
 
 def test_create_new_fails_when_table_exists(spark, small_dir):
@@ -61,7 +60,6 @@ def test_create_new_fails_when_table_exists(spark, small_dir):
     with pytest.raises(Exception):
         q.create_new_table(wh, "t", trips.limit(1))
     assert wh.table("t").count() == trips.count()
-    wh.drop_namespace()
 
 
 def test_quality_report_counts_nan_as_missing(spark):
@@ -75,3 +73,23 @@ def test_quality_report_counts_nan_as_missing(spark):
     got = dict(q.quality_report(df, dt.date(2026, 3, 1)).collect())
     assert got == {"repeated_row": 1, "missing_value": 2, "pickup_outside_month": 1,
                    "dropoff_before_pickup": 1, "negative_total": 2, "zero_distance": 2}
+
+
+def test_purge_deletes_only_the_files_it_staged(spark, small_dir, scratch):
+    import os
+
+    from ledgerflow.sinks.staging import FileFormat, copy_into, stage_files
+    from ledgerflow.tables.spec import TableSpec
+
+    wh = Warehouse(spark, "taxi_purge_test")
+    wh.create_table(TableSpec("t", q.TAXI_SCHEMA), validate=False)
+    trips = q.clean_trips(q.raw_trips(spark, small_dir))
+    stage = stage_files(trips, f"{scratch}/stage", "t")
+    foreign = os.path.join(stage.folder.replace("file:", ""), "kept.csv")
+    with open(foreign, "w") as f:
+        f.write("not staged by the load\n")
+    assert copy_into(spark, wh.fqn("t"), stage, FileFormat(), f"{scratch}/history") == len(stage.files)
+    assert os.path.exists(foreign)
+    assert wh.table("t").count() == trips.count()
+    assert copy_into(spark, wh.fqn("t"), stage, FileFormat(), f"{scratch}/history") == 0
+    assert wh.table("t").count() == trips.count()
