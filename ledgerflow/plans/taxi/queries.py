@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...functions.missing import any_missing
+from ...functions.time import seconds_between
 from ...operators.cleaning import drop_duplicates, drop_missing
 from ...operators.profile import LoadReport, observed, profile_columns as profile
 from ...operators.rules import quote
 from ...session import run_folder
-from ...sinks.files import TIMESTAMP_TEXT, write_csv, write_parquet
+from ...sinks.files import TIMESTAMP_TEXT, parse_timestamp_ntz, write_csv, write_parquet
 from ...sinks.jdbc import write_jdbc, write_jdbc_batched as jdbc_batched
 from ...sinks.staging import FileFormat, copy_into, stage_files
 from ...sources.files import read_csv_schema, read_table
@@ -111,7 +112,7 @@ def convert_formats(spark: SparkSession, source: str, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/parquet")
 
 
-def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType, timestamp_pattern: str) -> DataFrame:
+def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType, timestamp_pattern: str | None) -> DataFrame:
     """Read a headed trip CSV with an explicit schema, parsing timestamps with a fixed pattern.
 
     The file is split into bounded pieces read by many tasks; a value that does not parse
@@ -121,7 +122,7 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType, timesta
                             for f in schema.fields])
     raw = read_csv_schema(spark, path, text_ts)
     return raw.select(*[
-        F.when(F.col(c).isNotNull(), F.to_timestamp_ntz(F.col(c), F.lit(timestamp_pattern))).alias(c)
+        F.when(F.col(c).isNotNull(), parse_timestamp_ntz(F.col(c), timestamp_pattern)).alias(c)
         if c in TIMESTAMP_COLUMNS else F.col(quote(c)) for c in raw.columns])
 
 
@@ -190,10 +191,11 @@ def quality_report(trips: DataFrame, month_start: dt.date) -> DataFrame:
     next_month = (month_start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     rows = trips.groupBy(*[quote(c) for c in trips.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     pickup = F.col("tpep_pickup_datetime")
+    start = F.lit(f"{month_start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{next_month.isoformat()} 00:00:00").cast("timestamp_ntz")
     flags = {
         "missing_value": any_missing(trips),
-        "pickup_outside_month": ~((pickup >= F.lit(dt.datetime.combine(month_start, dt.time())).cast("timestamp_ntz"))
-                                  & (pickup < F.lit(dt.datetime.combine(next_month, dt.time())).cast("timestamp_ntz"))),
+        "pickup_outside_month": ~((pickup >= start) & (pickup < end)),
         "dropoff_before_pickup": F.col("tpep_dropoff_datetime") < pickup,
         "negative_total": F.col("total_amount") < 0,
         "zero_distance": F.col("trip_distance") == 0,
@@ -266,8 +268,7 @@ def tip_model(trips: DataFrame, train_from: dt.date, train_to: dt.date, test_fro
 
     card = trips.filter(F.col("payment_type") == 1).withColumn(
         "pickup_hour", F.hour("tpep_pickup_datetime").cast("double")).withColumn(
-        "duration_min", (F.unix_timestamp(F.col("tpep_dropoff_datetime").cast("timestamp"))
-                         - F.unix_timestamp(F.col("tpep_pickup_datetime").cast("timestamp"))) / 60.0)
+        "duration_min", seconds_between(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / 60.0)
     day = F.to_date("tpep_pickup_datetime")
     train = card.filter((day >= F.lit(train_from)) & (day <= F.lit(train_to)))
     test = card.filter((day >= F.lit(test_from)) & (day <= F.lit(test_to)))

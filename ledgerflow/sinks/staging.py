@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..operators.rules import quote
 from ..sources.files import CSV_DIALECT
-from .files import TIMESTAMP_TEXT, write_csv
+from .files import TIMESTAMP_TEXT, parse_timestamp_ntz, write_csv
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class FileFormat:
     delimiter: str = ","
     quote: str = '"'
     header: bool = True
-    timestamp_pattern: str = TIMESTAMP_TEXT
+    timestamp_pattern: str | None = TIMESTAMP_TEXT
     encoding: str = "UTF-8"
 
 
@@ -88,7 +88,7 @@ def read_staged(spark: SparkSession, files: list[str], schema: T.StructType, fmt
     def cast(f: T.StructField):
         c = F.col(quote(f.name))
         if isinstance(f.dataType, T.TimestampNTZType):
-            return F.when(c.isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt.timestamp_pattern))).alias(f.name)
+            return F.when(c.isNotNull(), parse_timestamp_ntz(c, fmt.timestamp_pattern)).alias(f.name)
         if isinstance(f.dataType, T.TimestampType):
             return F.when(c.isNotNull(), F.to_timestamp(c, fmt.timestamp_pattern)).alias(f.name)
         return c.cast(f.dataType).alias(f.name)
