@@ -187,12 +187,16 @@ class Warehouse:
         version = int(props.get(VERSION_PROPERTY, "1")) + 1
         layout = props.get(LAYOUT_PROPERTY)
         path, snap = self._write_snapshot(name, df, spec, version, layout.split(",") if layout else None)
+        # Referencing rows can only lose their parent when rows go or the parent's key changes.
+        def parent_key_may_move(column: str) -> bool:
+            return changed is None or not changed or spec != old_spec or column in changed
+
         if validate:
             self.check(narrowed(spec, changed) if changed is not None and spec == old_spec else spec, snap)
             for child in self.referencing(name):
                 child_spec = self.spec(child)
                 for fk in child_spec.foreign_keys:
-                    if fk.parent == name:
+                    if fk.parent == name and parent_key_may_move(fk.parent_column):
                         sample = orphan_keys(self.table(child), fk.column, snap, fk.parent_column).limit(20).collect()
                         if sample:
                             raise RuleViolation(child, [(fk.name, tuple(r)) for r in sample])
