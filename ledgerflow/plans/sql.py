@@ -1,4 +1,4 @@
-"""Reference SQL kept beside each query's code, as test oracles over the raw tables.
+"""SQL definitions kept beside each query's code: what the query returns, in plain SQL over the raw tables.
 
 Each ``<query>.sql`` file states in plain SQL what the query of the same name returns, over
 views named after the input tables. ``{name}`` placeholders splice in shared fragments

@@ -16,7 +16,7 @@ PKG = "ledgerflow.plans.artists"
 
 
 @pytest.mark.parametrize("name", ["etl_artist_api", "artist_genre_counts"])
-def test_query_matches_reference_sql(spark, medium_dir, name):
+def test_query_matches_sql_definition(spark, medium_dir, name):
     assert_matches_sql(getattr(q, name)(spark, medium_dir), medium_dir, load_sql(PKG, name))
 
 

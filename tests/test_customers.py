@@ -20,7 +20,7 @@ PKG = "ledgerflow.plans.customers"
 
 
 @pytest.mark.parametrize("name", ["normalize_missing", "customer_address_conflicts"])
-def test_query_matches_reference_sql(spark, medium_dir, name):
+def test_query_matches_sql_definition(spark, medium_dir, name):
     assert_matches_sql(getattr(q, name)(spark, medium_dir), medium_dir, load_sql(PKG, name))
 
 
@@ -38,7 +38,7 @@ def test_jdbc_ranges_read_every_row_once(spark, small_dir, partitions, lower, up
     assert_matches_sql(df, small_dir, "SELECT * FROM customer_detail")
 
 
-def test_database_load_matches_reference_sql(spark, medium_dir):
+def test_database_load_matches_sql_definition(spark, medium_dir):
     url = _database(spark, medium_dir)
     assert_matches_sql(q.etl_customer_db(spark, url, "CUSTOMERS"), medium_dir, load_sql(PKG, "etl_customer_db"))
 

@@ -17,11 +17,11 @@ PKG = "ledgerflow.plans.retail"
 
 
 @pytest.mark.parametrize("name", ["retail_sales_by_country", "retail_top_products", "retail_customer_summary"])
-def test_query_matches_reference_sql(spark, medium_dir, name):
+def test_query_matches_sql_definition(spark, medium_dir, name):
     assert_matches_sql(getattr(q, name)(spark, medium_dir), medium_dir, load_sql(PKG, name))
 
 
-def test_latin1_object_load_matches_reference_sql(spark, medium_dir, scratch):
+def test_latin1_object_load_matches_sql_definition(spark, medium_dir, scratch):
     bucket = "file://" + scratch
     write_csv(spark.read.parquet(f"{medium_dir}/online_retail.parquet"), f"{scratch}/lines.csv", encoding="ISO-8859-1")
     scanned = q.scan_csv_latin1(spark, f"{bucket}/lines.csv")

@@ -99,7 +99,7 @@ def test_staged_transfer(spark, small_trades):
 
 
 @pytest.mark.parametrize("name", ["transfer_batch_netted", "publish_trades", "trade_quarantine"])
-def test_batch_queries_match_reference_sql(spark, small_trades, name):
+def test_batch_queries_match_sql_definition(spark, small_trades, name):
     assert_matches_sql(getattr(q, name)(spark, small_trades), small_trades, load_sql("ledgerflow.plans.trades", name))
 
 

@@ -1,4 +1,4 @@
-"""Single-step jobs against their reference SQL (one operator each over the project tables)."""
+"""Single-step jobs against their SQL definition (one operator each over the project tables)."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ STEPS = [
 
 
 @pytest.mark.parametrize("module,package,name", STEPS, ids=[s[2] for s in STEPS])
-def test_step_matches_reference_sql(spark, small_dir, module, package, name):
+def test_step_matches_sql_definition(spark, small_dir, module, package, name):
     assert_matches_sql(getattr(module, name)(spark, small_dir), small_dir, load_sql(package, name))
 
 

@@ -1,4 +1,4 @@
-"""Taxi jobs against reference SQL, plus rank checks for quantiles and the tip model's bar."""
+"""Taxi jobs against SQL definition, plus rank checks for quantiles and the tip model's bar."""
 
 from __future__ import annotations
 
@@ -11,13 +11,13 @@ from ledgerflow.tables.catalog import Warehouse
 
 from .compare import assert_matches_sql, duck
 
-ORACLE_QUERIES = ["etl_taxi_parquet", "copy_into_purge", "write_create_new", "etl_convert_formats",
+SQL_DEFINED_QUERIES = ["etl_taxi_parquet", "copy_into_purge", "write_create_new", "etl_convert_formats",
                   "write_jdbc_batched", "profile_columns", "taxi_quality_report", "taxi_zone_daily",
                   "taxi_payment_mix"]
 
 
-@pytest.mark.parametrize("name", ORACLE_QUERIES)
-def test_query_matches_reference_sql(spark, medium_dir, name):
+@pytest.mark.parametrize("name", SQL_DEFINED_QUERIES)
+def test_query_matches_sql_definition(spark, medium_dir, name):
     df = getattr(q, name)(spark, medium_dir)
     assert_matches_sql(df, medium_dir, load_sql("ledgerflow.plans.taxi", name))
 
