@@ -106,3 +106,31 @@ def test_batch_queries_match_sql_definition(spark, small_trades, name):
 def test_netted_batch_applies_rounded_amounts(spark, small_trades):
     got = quantities(q.transfer_batch_netted(spark, small_trades))
     assert (got[3], got[2], got[6], got[7]) == (280, 220, 5900, 109)
+
+
+def test_suffix_update_is_all_or_nothing(spark, tmp_path):
+    # Made-up companies: one name is long enough that the suffix would pass 255 characters.
+    folder = str(tmp_path)
+    spark.createDataFrame(TRADES, TRADE_DDL).write.parquet(f"{folder}/stocktrade.parquet")
+    companies = COMPANIES + [("NZZ", "N" * 240)]
+    spark.createDataFrame(companies, "tickerSymbol string, company_name string").write.parquet(
+        f"{folder}/stockinfo.parquet")
+    got = {r["tickerSymbol"]: r["company_name"] for r in q.update_company_suffix(spark, folder).collect()}
+    assert got == dict(companies)
+    shorter = {r["tickerSymbol"]: r["company_name"]
+               for r in q.update_company_suffix(spark, folder, suffix=" (X)").collect()}
+    assert shorter["NAA"] == "North Alpha (X)" and shorter["SCC"] == "South Gamma"
+
+
+def test_drop_column_drops_only_views_that_read_it(spark, small_trades):
+    import uuid
+
+    wh = q.load_trades(spark, small_trades, f"drop_{uuid.uuid4().hex[:8]}", with_quarantine=False)
+    wh.add_column("stocktrade", q.DESCRIPTION, [q.DESCRIPTION_RULE])
+    wh.create_view("tradeDescriptions", f"SELECT transaction_id, description FROM {wh.fqn('stocktrade')}")
+    wh.create_view("pricePerShare", q.price_per_share_view_sql(wh))
+    after = wh.drop_column("stocktrade", "description")
+    assert after.columns == ["transaction_id", "tickerSymbol", "tradeType", "price", "quantity", "trading_platform"]
+    assert wh.view_names() == ["pricepershare"] or wh.view_names() == ["pricePerShare"]
+    assert [r.name for r in wh.spec("stocktrade").rules if r.name == "description_not_empty"] == []
+    assert wh.table("pricePerShare").count() == len(TRADES)
