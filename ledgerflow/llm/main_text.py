@@ -121,12 +121,7 @@ class Tree:
         if tag == "br":
             self.run.append(" ")
         if tag in KIND:
-            self.end_open(# Comments, elements whose content isn't markup, tags, and declarations.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|textarea|title|noscript|iframe)\b[^>]*+>.*?(?:</(?P=raw)\b[^>]*+>|\Z)
-                        | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>"']|"[^"]*+"|'[^']*+')*+)> | <[!?/][^>]*+>""",
-                    re.S | re.I | re.X)
-ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|style|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
-PARAGRAPH, NO_PARAGRAPH)
+            self.end_open(PARAGRAPH, NO_PARAGRAPH)
             if tag in ENDS:
                 self.end_open(ENDS[tag], SCOPE)
             self.end_block()
