@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, stored
+from ledgerflow.llm.common import WORD, read_table, stored, whole_row
 from ledgerflow.operators.components import connected_components
 
 PERCENT = 80
@@ -260,3 +260,18 @@ def classes(docs: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate class of every document."""
     return classes(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate class, that of the smallest id, with its own columns.
+
+    Documents without words are in no class and all stay. Of repeated rows with that id, one stays.
+    """
+    found = classes(docs)
+    first = stored(found.filter("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one")).select("one.doc_id", "one.text_key"), "near-first")
+    rows = docs.select(whole_row(docs), docs["doc_id"].cast("long").alias("id"), F.xxhash64(docs["text"]).alias("key"),
+                       F.coalesce(docs["text"].rlike(WORD), F.lit(False)).alias("worded"))
+    chosen = rows.filter("worded").join(first, F.expr("id <=> doc_id and key = text_key")).select("row", "id", "key")
+    single = chosen.groupBy("id", "key").agg(F.first("row").alias("row")).select("row.*")
+    return single.unionByName(rows.filter("not worded").select("row.*"))
