@@ -235,7 +235,16 @@ def links(sets: DataFrame) -> DataFrame:
         members = placed.select("token", F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "place")])
         kind_pairs = kind_pairs.join(members, ["token", f"class_{side}", f"size_{side}", f"place_{side}"])
     second = verified(kind_pairs.select("a", "b").distinct(), sets)
-    return connected_components(first.unionByName(second), "a", "b")
+    # One link between two classes is enough: join the classes, not their sets.
+    for side in "ab":
+        named = classes.select(F.col("id").alias(side), F.col("component").alias(f"class_{side}"))
+        second = second.join(named, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
+    merged = stored(connected_components(second.select("class_a", "class_b").distinct(), "class_a", "class_b"), "near-merged") \
+        .select(F.col("id").alias("old"), F.col("component").alias("new"))
+    return (classes.unionByName(merged.select(F.col("old").alias("id"), F.col("old").alias("component"))
+                                      .join(classes, "id", "left_anti"))
+                   .join(merged, F.col("component") == F.col("old"), "left")
+                   .select("id", F.coalesce("new", "component").alias("component")))
 
 
 def classes(docs: DataFrame) -> DataFrame:
