@@ -29,25 +29,11 @@ PRACTICE_SPEC = TableSpec(
     rules=(not_null_rule(["id"]), max_length_rule({"stock_id": 5, "stock_type": 5})),
     key=("id",), key_rule="duplicate_id", serial="id")
 
-# The seed batch each run appends: stock id, trade type, price, quantity.
-PRACTICE_SEED = [
-    ("AAPL", "BUY", "175.50", "100"),
-    ("GOOG", "SELL", "2725.80", "50"),
-    ("TSLA", "SELL", "725.50", "200"),
-    ("AMZN", "BUY", "3450.60", "30"),
-    ("MSFT", "SELL", "299.50", "150"),
-]
-
-
-def seed_practice_trades(wh: Warehouse, rows=PRACTICE_SEED) -> DataFrame:
+def seed_practice_trades(wh: Warehouse, rows: list[tuple]) -> DataFrame:
     """Create the practice table if missing, append ``rows`` with new serial ids; return the table."""
     wh.create_table(PRACTICE_SPEC)
     batch_schema = T.StructType([f for f in PRACTICE_SCHEMA.fields if f.name != "id"])
     batch = literal_rows(wh.spark, rows, batch_schema).withColumn("_order", F.monotonically_increasing_id())
-    start = max(wh.high_water("practice_trades"), wh.table("practice_trades").agg(F.max("id")).first()[0] or 0)
-    numbered = mutations.assign_serial(batch, ["_order"], int(start), "id").drop("_order")
-    added = wh.append("practice_trades", numbered)
-    top = added.agg(F.max("id")).first()[0]
-    if top is not None:
-        wh.bump_high_water("practice_trades", int(top))
+    numbered = mutations.assign_serial(batch, ["_order"], wh.high_water("practice_trades"), "id").drop("_order")
+    wh.append("practice_trades", numbered)
     return wh.table("practice_trades")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ...functions.numeric import price_per_share as per_share
 from ...functions.numeric import to_float32
 from ...operators import mutations, transfers
-from ...operators.relational import join_small, rows_at_max, union_all as stack_all
+from ...operators.relational import join_small, rows_at_max
 from ...operators.rules import (check_rule, key_conflicts, length_violations, null_violations, orphan_keys,
                                 predicate_violations)
 from ...session import run_folder
@@ -172,8 +172,9 @@ def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """``UNION ALL`` of the BUY, SELL, 'B' and SELL branches, duplicates kept."""
     trades = read_table(spark, data_dir, "stocktrade").select(*TRADE_COLUMNS)
-    branches = [trades.filter(F.col("tradeType") == t) for t in ("BUY", "SELL", "B", "SELL")]
-    return stack_all(branches)
+    # One scan: SELL is named by two branches, so each of its rows comes out twice.
+    times = F.when(F.col("tradeType") == "SELL", F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+    return trades.filter(F.col("tradeType").isin("BUY", "SELL", "B")).select(*TRADE_COLUMNS, F.explode(times)).drop("col")
 
 
 # -------------------------------------------------------------------------------- checks
@@ -275,24 +276,16 @@ def update_company_suffix(spark: SparkSession, data_dir: str, pattern: str = "N%
 def update_returning(spark: SparkSession, data_dir: str, factor: float = 1.10, threshold: float = 20000) -> DataFrame:
     """Raise prices at most ``threshold`` by ``factor``; return matched rows' new values.
 
-    The snapshot is published first; if it breaks the rules nothing is returned.
+    The snapshot is published first; one that breaks the rules raises, and nothing is returned.
     """
     wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
     price = F.col("price")
-    new, _ = mutations.update_returning(current, price <= F.lit(threshold),
-                                        {"price": to_float32(price.cast("double") * F.lit(float(factor)))}, [])
-    flagged = current.withColumn("_matched", mutations.matched(price <= F.lit(threshold))).select(
-        "transaction_id", "_matched")
-    try:
-        published = wh.publish("stocktrade", new, changed=["price"])
-    except RuleViolation:
-        return spark.createDataFrame([], "tickersymbol string, tradetype string, new_price float")
-    # Matches are judged on the old snapshot; values are read from the published one.
-    matched_ids = flagged.filter("_matched").select("transaction_id")
-    return (published.join(matched_ids, "transaction_id", "left_semi")
-                     .select(F.col("tickerSymbol").alias("tickersymbol"), F.col("tradeType").alias("tradetype"),
-                             F.col("price").alias("new_price")))
+    new, returned = mutations.update_returning(
+        current, price <= F.lit(threshold), {"price": to_float32(price.cast("double") * F.lit(float(factor)))},
+        [F.col("tickerSymbol").alias("tickersymbol"), F.col("tradeType").alias("tradetype"), price.alias("new_price")])
+    wh.publish("stocktrade", new, changed=["price"])
+    return returned
 
 
 def delete_where(spark: SparkSession, data_dir: str, threshold: int = 5000) -> DataFrame:
@@ -316,17 +309,10 @@ def insert_serial(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_trades(wh: Warehouse, batch: DataFrame, order_by: list[str]) -> DataFrame:
     """``INSERT`` a batch into the trade table with serial ids and defaults, all or nothing."""
     spec = wh.spec("stocktrade")
-    current = wh.table("stocktrade")
-    top = current.agg(F.max(spec.serial)).first()[0] or 0
-    start = max(int(top), wh.high_water("stocktrade"))
-    numbered = mutations.assign_serial(batch, order_by, start, "_new_id").drop(*[c for c in [spec.serial] if c in batch.columns])
+    numbered = mutations.assign_serial(batch, order_by, wh.high_water("stocktrade"), "_new_id").drop(*[c for c in [spec.serial] if c in batch.columns])
     numbered = numbered.withColumnRenamed("_new_id", spec.serial)
     rows = mutations.fill_defaults(numbered, spec.schema, spec.defaults)
-    new_rows = wh.append("stocktrade", rows)
-    issued = new_rows.agg(F.max(spec.serial)).first()[0]
-    if issued is not None:
-        wh.bump_high_water("stocktrade", int(issued))
-    return new_rows
+    return wh.append("stocktrade", rows)
 
 
 def truncate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,51 +401,53 @@ def point_lookup(spark: SparkSession, data_dir: str, transaction_id: int | None
 
 
 # ----------------------------------------------------------------------------- transfers
-def _transfer(spark: SparkSession, data_dir: str, column: str, transfer: transfers.Transfer, guard: str,
-              on_missing: str = "reject") -> DataFrame:
-    """Run one guarded transfer on the published trades; a rejection keeps the snapshot."""
+def _transfer(spark: SparkSession, data_dir: str, column: str, from_id: int | None, to_id: int | None, debit: float,
+              credit: float, guard: str, on_missing: str = "reject") -> DataFrame:
+    """Run one guarded transfer on the published trades; a rejection raises and changes nothing.
+
+    Without ids, the smallest ids that allow the transfer are taken.
+    """
     wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
-    try:
-        new = transfers.apply_transfer(current, column, transfer, guard, rules=TRADE_ROW_RULES,
-                                       on_missing=on_missing)
-    except transfers.TransferRejected:
-        return current
+    if from_id is None or to_id is None:
+        from_id, to_id = transfers.first_transferable(current, column, debit, credit, guard, TRADE_ROW_RULES)
+    new = transfers.apply_transfer(current, column, transfers.Transfer(from_id, to_id, debit, credit), guard,
+                                   rules=TRADE_ROW_RULES, on_missing=on_missing)
     return wh.publish("stocktrade", new, validate=False)
 
 
-def transfer_quantity(spark: SparkSession, data_dir: str, from_id: int = 1, to_id: int = 2, amount: float = 100,
+def transfer_quantity(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None, amount: float = 100,
                       on_missing: str = "reject") -> DataFrame:
     """Move quantity; rejected when the source after the debit holds less than the amount."""
-    return _transfer(spark, data_dir, "quantity", transfers.Transfer(from_id, to_id, amount, amount),
+    return _transfer(spark, data_dir, "quantity", from_id, to_id, amount, amount,
                      transfers.GUARD_AFTER_BELOW_DEBIT, on_missing)
 
 
-def transfer_price(spark: SparkSession, data_dir: str, from_id: int = 1, to_id: int = 2, amount: float = 5933,
+def transfer_price(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None, amount: float = 5933,
                    on_missing: str = "reject") -> DataFrame:
     """Move price; rejected when the source's price after the debit is below the amount."""
-    return _transfer(spark, data_dir, "price", transfers.Transfer(from_id, to_id, amount, amount),
+    return _transfer(spark, data_dir, "price", from_id, to_id, amount, amount,
                      transfers.GUARD_AFTER_BELOW_DEBIT, on_missing)
 
 
-def transfer_floor(spark: SparkSession, data_dir: str, from_id: int = 7, to_id: int = 2,
+def transfer_floor(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None,
                    amount: float = 4343) -> DataFrame:
     """Move price; rejected when the source's price would go negative."""
-    return _transfer(spark, data_dir, "price", transfers.Transfer(from_id, to_id, amount, amount),
+    return _transfer(spark, data_dir, "price", from_id, to_id, amount, amount,
                      transfers.GUARD_AFTER_NEGATIVE)
 
 
-def transfer_uneven(spark: SparkSession, data_dir: str, from_id: int = 17, to_id: int = 13,
+def transfer_uneven(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None,
                     debit: float = 15000, credit: float = 4343) -> DataFrame:
     """Debit and credit different amounts; rejected when the source ends below the debit."""
-    return _transfer(spark, data_dir, "price", transfers.Transfer(from_id, to_id, debit, credit),
+    return _transfer(spark, data_dir, "price", from_id, to_id, debit, credit,
                      transfers.GUARD_AFTER_BELOW_DEBIT)
 
 
-def transfer_precheck(spark: SparkSession, data_dir: str, from_id: int = 17, to_id: int = 13,
+def transfer_precheck(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None,
                       debit: float = 15000, credit: float = 4343) -> DataFrame:
     """Check the source holds the debit before changing anything, then debit and credit."""
-    return _transfer(spark, data_dir, "price", transfers.Transfer(from_id, to_id, debit, credit),
+    return _transfer(spark, data_dir, "price", from_id, to_id, debit, credit,
                      transfers.GUARD_BEFORE_BELOW_DEBIT)
 
 
@@ -483,15 +471,15 @@ def staged_transfer(table: DataFrame, column: str, from_id: int, to_id: int, amo
     return after_credit
 
 
-def transfer_staged(spark: SparkSession, data_dir: str, from_id: int = 1, to_id: int = 2,
+def transfer_staged(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None,
                     amount: float = 5000) -> DataFrame:
-    """Debit then credit quantity in two checked stages; any failure keeps the snapshot."""
+    """Debit then credit quantity in two checked stages; any failure raises and changes nothing."""
     wh = load_trades(spark, data_dir, with_quarantine=False)
     current = wh.table("stocktrade")
-    try:
-        new = staged_transfer(current, "quantity", from_id, to_id, amount)
-    except transfers.TransferRejected:
-        return current
+    if from_id is None or to_id is None:
+        from_id, to_id = transfers.first_transferable(current, "quantity", amount, amount,
+                                                      transfers.GUARD_AFTER_BELOW_DEBIT, TRADE_ROW_RULES)
+    new = staged_transfer(current, "quantity", from_id, to_id, amount)
     return wh.publish("stocktrade", new, validate=False)
 
 

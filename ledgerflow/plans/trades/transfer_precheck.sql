@@ -1,13 +1,17 @@
--- Debit 15000 from trade 17, credit 4343 to 13, only if the source held 15000 before.
+-- Debit 15000 of price and credit 4343; the source must hold at least 15000 before.
+-- Source and target are the smallest ids that allow it.
 WITH valid AS ({valid_trades}),
-changed AS (SELECT transaction_id, tickerSymbol, tradeType, CASE WHEN transaction_id = 17 THEN CAST(CAST(price AS DOUBLE) + (-15000) AS FLOAT) WHEN transaction_id = 13 THEN CAST(CAST(price AS DOUBLE) + (4343) AS FLOAT) ELSE price END AS price, quantity, trading_platform FROM valid WHERE transaction_id IN (17, 13)),
-accepted AS (
-  SELECT (SELECT count(*) FROM valid WHERE transaction_id = 17) = 1
-     AND (SELECT count(*) FROM valid WHERE transaction_id = 13) = 1
-     AND coalesce((SELECT price FROM valid WHERE transaction_id = 17) >= 15000, false)
-     AND NOT EXISTS (SELECT 1 FROM changed
-                     WHERE NOT (price > 0 AND quantity > 0 AND CAST(price AS DOUBLE) > CAST(quantity AS DOUBLE))) AS ok
+source AS (
+  SELECT min(transaction_id) AS id FROM valid
+  WHERE price >= 15000
+    AND CAST(CAST(price AS DOUBLE) + (-15000) AS FLOAT) > 0 AND quantity > 0 AND CAST(CAST(CAST(price AS DOUBLE) + (-15000) AS FLOAT) AS DOUBLE) > CAST(quantity AS DOUBLE)
+),
+target AS (
+  SELECT min(transaction_id) AS id FROM valid
+  WHERE transaction_id <> (SELECT id FROM source)
+    AND CAST(CAST(price AS DOUBLE) + (4343) AS FLOAT) > 0 AND quantity > 0 AND CAST(CAST(CAST(price AS DOUBLE) + (4343) AS FLOAT) AS DOUBLE) > CAST(quantity AS DOUBLE)
 )
-SELECT * FROM valid WHERE NOT (SELECT ok FROM accepted) OR transaction_id NOT IN (17, 13)
-UNION ALL
-SELECT * FROM changed WHERE (SELECT ok FROM accepted)
+SELECT transaction_id, tickerSymbol, tradeType, CASE WHEN transaction_id = source.id THEN CAST(CAST(price AS DOUBLE) + (-15000) AS FLOAT)
+            WHEN transaction_id = target.id THEN CAST(CAST(price AS DOUBLE) + (4343) AS FLOAT)
+            ELSE price END AS price, quantity, trading_platform
+FROM valid, source, target

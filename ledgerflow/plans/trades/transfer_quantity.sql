@@ -1,13 +1,17 @@
--- Move 100 quantity from trade 1 to 2; rejected when the source after the debit holds less than 100.
+-- Move 100 quantity; the source must hold at least 100 after the debit.
+-- Source and target are the smallest ids that allow it.
 WITH valid AS ({valid_trades}),
-changed AS (SELECT transaction_id, tickerSymbol, tradeType, price, CASE WHEN transaction_id = 1 THEN CAST(round(CAST(quantity AS DOUBLE) + (-100)) AS INTEGER) WHEN transaction_id = 2 THEN CAST(round(CAST(quantity AS DOUBLE) + (100)) AS INTEGER) ELSE quantity END AS quantity, trading_platform FROM valid WHERE transaction_id IN (1, 2)),
-accepted AS (
-  SELECT (SELECT count(*) FROM valid WHERE transaction_id = 1) = 1
-     AND (SELECT count(*) FROM valid WHERE transaction_id = 2) = 1
-     AND coalesce((SELECT quantity FROM changed WHERE transaction_id = 1) >= 100, false)
-     AND NOT EXISTS (SELECT 1 FROM changed
-                     WHERE NOT (price > 0 AND quantity > 0 AND CAST(price AS DOUBLE) > CAST(quantity AS DOUBLE))) AS ok
+source AS (
+  SELECT min(transaction_id) AS id FROM valid
+  WHERE CAST(round(CAST(quantity AS DOUBLE) + (-100)) AS INTEGER) >= 100
+    AND price > 0 AND CAST(round(CAST(quantity AS DOUBLE) + (-100)) AS INTEGER) > 0 AND CAST(price AS DOUBLE) > CAST(CAST(round(CAST(quantity AS DOUBLE) + (-100)) AS INTEGER) AS DOUBLE)
+),
+target AS (
+  SELECT min(transaction_id) AS id FROM valid
+  WHERE transaction_id <> (SELECT id FROM source)
+    AND price > 0 AND CAST(round(CAST(quantity AS DOUBLE) + (100)) AS INTEGER) > 0 AND CAST(price AS DOUBLE) > CAST(CAST(round(CAST(quantity AS DOUBLE) + (100)) AS INTEGER) AS DOUBLE)
 )
-SELECT * FROM valid WHERE NOT (SELECT ok FROM accepted) OR transaction_id NOT IN (1, 2)
-UNION ALL
-SELECT * FROM changed WHERE (SELECT ok FROM accepted)
+SELECT transaction_id, tickerSymbol, tradeType, price, CASE WHEN transaction_id = source.id THEN CAST(round(CAST(quantity AS DOUBLE) + (-100)) AS INTEGER)
+            WHEN transaction_id = target.id THEN CAST(round(CAST(quantity AS DOUBLE) + (100)) AS INTEGER)
+            ELSE quantity END AS quantity, trading_platform
+FROM valid, source, target

@@ -132,6 +132,12 @@ class Warehouse:
         data.write.mode("errorifexists").parquet(path)
         return path, self.spark.read.schema(spec.schema).parquet(path)
 
+    def _serial_mark(self, spec: TableSpec, rows: DataFrame, earlier: str = "0") -> dict[str, str]:
+        """The highest serial id issued so far, as a table property; it never falls."""
+        if not spec.serial:
+            return {}
+        return {HIGH_WATER_PROPERTY: str(max(int(earlier), rows.agg(F.max(quote(spec.serial))).first()[0] or 0))}
+
     def _set_properties(self, name: str, props: dict[str, str]) -> None:
         body = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {self.fqn(name)} SET TBLPROPERTIES ({body})")
@@ -156,7 +162,8 @@ class Warehouse:
         path, snap = self._write_snapshot(spec.name, rows, spec, 1)
         if validate:
             self.check(spec, snap)
-        self._register(spec, path, {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: "1"}, replace_entry=False)
+        self._register(spec, path, {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: "1", **self._serial_mark(spec, snap)},
+                       replace_entry=False)
         return self.table(spec.name)
 
     def replace(self, spec: TableSpec, rows: DataFrame, validate: bool = True) -> DataFrame:
@@ -200,7 +207,8 @@ class Warehouse:
                         sample = orphan_keys(self.table(child), fk.column, snap, fk.parent_column).limit(20).collect()
                         if sample:
                             raise RuleViolation(child, [(fk.name, tuple(r)) for r in sample])
-        new_props = {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: str(version)}
+        new_props = {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: str(version),
+                     **self._serial_mark(spec, snap, props.get(HIGH_WATER_PROPERTY, "0"))}
         new_props.update(extra_properties or {})
         if spec.schema != old_spec.schema:
             keep = {k: v for k, v in props.items() if k.startswith("ledgerflow.")}
@@ -234,6 +242,8 @@ class Warehouse:
                 if sample:
                     raise RuleViolation(name, [(spec.key_rule, tuple(r)) for r in sample])
         staged.write.insertInto(self.fqn(name))
+        if spec.serial:
+            self.bump_high_water(name, staged.agg(F.max(quote(spec.serial))).first()[0] or 0)
         self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
         return staged
 

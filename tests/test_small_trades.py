@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerflow.operators.transfers import TransferRejected
 from ledgerflow.plans.sql import load_sql
 from ledgerflow.plans.trades import queries as q
+from ledgerflow.tables.catalog import RuleViolation
 
 from .compare import assert_matches_sql
 
@@ -67,14 +69,32 @@ def test_delete_where(spark, small_trades):
     assert sorted(quantities(q.delete_where(spark, small_trades))) == [1, 2, 3, 4, 5, 7]
 
 
-@pytest.mark.parametrize("amount,expected", [(150, {3: 150, 2: 350}), (151, {3: 300, 2: 200})])
-def test_transfer_quantity_guard_boundary(spark, small_trades, amount, expected):
-    got = quantities(q.transfer_quantity(spark, small_trades, from_id=3, to_id=2, amount=amount))
-    assert {k: got[k] for k in expected} == expected
+def test_transfer_quantity_guard_boundary(spark, small_trades):
+    got = quantities(q.transfer_quantity(spark, small_trades, from_id=3, to_id=2, amount=150))
+    assert (got[3], got[2]) == (150, 350)
+    with pytest.raises(TransferRejected):
+        q.transfer_quantity(spark, small_trades, from_id=3, to_id=2, amount=151)
+
+
+def test_transfer_price_and_floor(spark, small_trades):
+    got = prices(q.transfer_price(spark, small_trades, from_id=5, to_id=2))
+    assert (got[5], got[2]) == (10067.0, 7933.0)
+    got = prices(q.transfer_floor(spark, small_trades, from_id=4, to_id=2))
+    assert (got[4], got[2]) == (4657.25, 6343.0)
+    for transfer in (q.transfer_price, q.transfer_floor):
+        with pytest.raises(TransferRejected):
+            transfer(spark, small_trades, from_id=1, to_id=2)
+
+
+def test_transfer_takes_the_smallest_ids_that_allow_it(spark, small_trades):
+    # Trade 1 would be left with nothing; trade 2 can give 100 and trade 1 can take it.
+    got = quantities(q.transfer_quantity(spark, small_trades))
+    assert (got[1], got[2]) == (200, 100)
 
 
 def test_transfer_unknown_source(spark, small_trades):
-    assert quantities(q.transfer_quantity(spark, small_trades, from_id=99, to_id=1, amount=10))[1] == 100
+    with pytest.raises(TransferRejected):
+        q.transfer_quantity(spark, small_trades, from_id=99, to_id=1, amount=10)
     ignored = q.transfer_quantity(spark, small_trades, from_id=99, to_id=1, amount=10, on_missing="ignore")
     assert quantities(ignored)[1] == 110
 
@@ -84,18 +104,38 @@ def test_transfer_same_trade_is_unchanged(spark, small_trades):
 
 
 def test_uneven_rejected_but_precheck_accepted(spark, small_trades):
-    assert prices(q.transfer_uneven(spark, small_trades, from_id=5, to_id=3))[5] == 16000.0
+    with pytest.raises(TransferRejected):
+        q.transfer_uneven(spark, small_trades, from_id=5, to_id=3)
     got = prices(q.transfer_precheck(spark, small_trades, from_id=5, to_id=3))
     assert (got[5], got[3]) == (1000.0, 54343.0)
+    got = prices(q.transfer_uneven(spark, small_trades, from_id=3, to_id=5))
+    assert (got[3], got[5]) == (35000.0, 20343.0)
 
 
 def test_staged_transfer(spark, small_trades):
     got = quantities(q.transfer_staged(spark, small_trades, from_id=6, to_id=5, amount=3000))
     assert (got[6], got[5]) == (3000, 3700)
     # Crediting trade 7 would lift its quantity above its price, which the table rules forbid.
-    assert quantities(q.transfer_staged(spark, small_trades, from_id=6, to_id=7, amount=3000))[6] == 6000
-    rejected = quantities(q.transfer_staged(spark, small_trades, from_id=6, to_id=99, amount=3000))
-    assert rejected[6] == 6000
+    for target in (7, 99):
+        with pytest.raises(TransferRejected):
+            q.transfer_staged(spark, small_trades, from_id=6, to_id=target, amount=3000)
+
+
+def test_update_that_breaks_a_rule_fails(spark, small_trades):
+    with pytest.raises(RuleViolation):
+        q.update_returning(spark, small_trades, factor=0.01)
+
+
+def test_ids_of_deleted_trades_are_not_issued_again(spark, small_trades):
+    wh = q.load_trades(spark, small_trades, with_quarantine=False)
+    wh.publish("stocktrade", wh.table("stocktrade").filter("transaction_id < 7"), changed=[])
+    batch = wh.table("stocktrade").filter("transaction_id = 1").drop("trading_platform")
+    assert [r["transaction_id"] for r in q.insert_trades(wh, batch, ["transaction_id"]).collect()] == [8]
+
+
+def test_union_all_names_sell_twice(spark, small_trades):
+    got = sorted(r["transaction_id"] for r in q.union_all(spark, small_trades).collect())
+    assert got == [1, 2, 3, 4, 5, 5, 6, 6, 7]
 
 
 @pytest.mark.parametrize("name", ["transfer_batch_netted", "publish_trades", "trade_quarantine"])

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.relational import literal_rows, scalar_lookup
 from ledgerflow.operators.rules import check_rule
-from ledgerflow.plans.trades.practice import PRACTICE_SEED, seed_practice_trades
+from ledgerflow.plans.trades.practice import seed_practice_trades
 from ledgerflow.tables.catalog import RuleViolation, Warehouse
 from ledgerflow.tables.spec import TableSpec
 
@@ -22,12 +22,12 @@ def wh(spark):
 
 
 def test_seed_reruns_append_with_new_ids(wh):
-    first = seed_practice_trades(wh)
-    assert sorted(r["id"] for r in first.collect()) == [1, 2, 3, 4, 5]
-    again = seed_practice_trades(wh)
-    assert sorted(r["id"] for r in again.collect()) == list(range(1, 11))
-    prices = sorted(r["price"] for r in again.filter("stock_id = 'AAPL'").collect())
-    assert prices == [175.5, 175.5]
+    rows = [("QAA", "BUY", "12.25", "3"), ("QBB", "SELL", "7.5", "2")]  # made-up trades
+    first = seed_practice_trades(wh, rows)
+    assert sorted(r["id"] for r in first.collect()) == [1, 2]
+    again = seed_practice_trades(wh, rows)
+    assert sorted(r["id"] for r in again.collect()) == [1, 2, 3, 4]
+    assert [r["price"] for r in again.filter("stock_id = 'QAA'").collect()] == [12.25, 12.25]
 
 
 def test_literal_rows_refuse_text_in_numbers(spark):
