@@ -124,7 +124,9 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+        if partition is None:  # no files
+            return
         files, _ = pyarrow.fs.FileSystem.from_uri(self.path)
         with files.open_input_file(partition.value) as file:
             yield from self.records(file)
