@@ -87,8 +87,8 @@ def judge_trades(stocktrade: DataFrame, companies: DataFrame) -> DataFrame:
     id holding a large share of the rows reaches each shuffle pre-aggregated.
     """
     rows = stocktrade.select(*TRADE_COLUMNS).groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    # The conflict branch needs fewer columns, so Spark scans the trades once for each. The null-safe join below keeps the optimizer from adding a not-null
-    # filter to one branch only; a null id is never flagged, as its conflict id is null.
+    # The conflict branch needs fewer columns, so Spark scans the trades once for each branch.
+    # A null id is never flagged, as its conflict id is null.
     conflicts = (rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_versions"))
                      .filter(F.col("_versions") > 1)
                      .select(F.col("transaction_id").alias("_conflict_id")))
