@@ -1,4 +1,4 @@
-"""Relational building blocks: size-checked joins, set operations and quantified comparison."""
+"""Relational building blocks: set operations, quantified comparison and top rows per group."""
 
 from __future__ import annotations
 
@@ -9,29 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A side is broadcast only after a bounded count shows it has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; each task reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when its row count is proven small.
-
-    Meant for a dimension read straight from a table (a filtered scan), where the bounded
-    count is cheap. Beyond the bound the join is left to the planner (sort-merge or shuffled
-    hash join, with adaptive skew splitting), so a side that grows with the data never
-    overflows memory. Sides derived by aggregates use a plain join instead: adaptive
-    execution broadcasts them only after measuring their materialized size.
-    """
-    if has_at_most(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """SQL ``UNION ALL``: stack frames by column position, keeping duplicates."""

@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.relational import join_small
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -62,10 +60,6 @@ def broken_rules(rules: Iterable[Rule]) -> Column:
     return F.array_compact(F.array(*flags))
 
 
-def with_broken_rules(df: DataFrame, rules: Iterable[Rule], out: str = "broken_rules") -> DataFrame:
-    return df.withColumn(out, broken_rules(rules))
-
-
 def predicate_violations(df: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
     """One row per (rule_name, key) with at least one breaking row; ``n_rows`` counts such rows.
 
@@ -121,4 +115,4 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column:
     counted = (child.filter(F.col(quote(column)).isNotNull())
                     .groupBy(quote(column)).agg(F.count(F.lit(1)).alias("n_rows")))
     parents = parent.select(F.col(quote(parent_column)).alias("_parent_key"))
-    return join_small(counted, parents, F.col(quote(column)) == F.col("_parent_key"), "left_anti")
+    return counted.join(parents, F.col(quote(column)) == F.col("_parent_key"), "left_anti")

@@ -81,7 +81,7 @@ def load_customers(extract: DataFrame, wh: Warehouse, limit: int | None = None)
     return out, report
 
 
-def etl_customer_db(spark: SparkSession, url: str, table: str, num_partitions: int = 8,
+def etl_customer_db(spark: SparkSession, url: str, table: str, num_partitions: int | None = None,
                     limit: int | None = None) -> DataFrame:
     """Extract the customer table over JDBC in key ranges, clean it and replace the target."""
     extract = read_jdbc_ranges(spark, url, table, "customer_key", num_partitions, schema=CUSTOMER_SOURCE_SCHEMA)
@@ -90,7 +90,7 @@ def etl_customer_db(spark: SparkSession, url: str, table: str, num_partitions: i
     return out
 
 
-def scan_jdbc(spark: SparkSession, url: str, table: str, num_partitions: int = 8,
+def scan_jdbc(spark: SparkSession, url: str, table: str, num_partitions: int | None = None,
               lower: int | None = None, upper: int | None = None) -> DataFrame:
     """The customer table read over JDBC in ``num_partitions`` ranges of ``customer_key``."""
     return read_jdbc_ranges(spark, url, table, "customer_key", num_partitions, lower, upper,

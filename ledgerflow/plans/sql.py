@@ -21,7 +21,3 @@ def load_sql(package: str, name: str) -> str:
         return load_sql(package, m.group(1)).strip().rstrip(";")
 
     return _PLACEHOLDER.sub(splice, text)
-
-
-def sql_names(package: str) -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))

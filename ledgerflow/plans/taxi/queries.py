@@ -290,7 +290,8 @@ def tip_model(trips: DataFrame, train_from: dt.date, train_to: dt.date, test_fro
 
 def taxi_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip model trained on 1-24 March 2026, tested on 25-31 March, against the mean tip."""
-    cleaned = clean_trips(raw_trips(spark, data_dir))
     folder = run_folder(spark, "tip_model")
-    return tip_model(cleaned, dt.date(2026, 3, 1), dt.date(2026, 3, 24), dt.date(2026, 3, 25),
+    # Fitting goes over the trips many times, so they are cleaned once and written.
+    clean_trips(raw_trips(spark, data_dir)).write.parquet(f"{folder}/trips")
+    return tip_model(spark.read.parquet(f"{folder}/trips"),dt.date(2026, 3, 1), dt.date(2026, 3, 24), dt.date(2026, 3, 25),
                      dt.date(2026, 3, 31), f"{folder}/model")

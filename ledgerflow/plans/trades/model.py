@@ -8,11 +8,10 @@ an id carried by two different rows invalidates all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ...operators.relational import join_small
 from ...operators.rules import broken_rules, check_rule, max_length_rule, not_null_rule
 from ...tables.spec import ForeignKey, TableSpec
 
@@ -81,22 +80,17 @@ def published_companies(stockinfo: DataFrame) -> DataFrame:
 def judge_trades(stocktrade: DataFrame, companies: DataFrame) -> DataFrame:
     """Distinct trade rows with ``n_copies`` (input rows equal to it) and ``broken_rules``.
 
-    Plan: one aggregate over all columns folds repeated rows map-side; a second, on the id,
-    finds ids with several versions; the company lookup is a size-checked broadcast and the
-    conflict lookup a join that adaptive execution broadcasts when it is small. A ticker or
-    id holding a large share of the rows reaches each shuffle pre-aggregated.
+    Plan: the trades are scanned once. An aggregate over all columns folds repeated rows
+    map-side, then a window on the id counts its versions. Rows without an id are never in
+    conflict, so they spread over all tasks however many there are.
     """
     rows = stocktrade.select(*TRADE_COLUMNS).groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    # The conflict branch needs fewer columns, so Spark scans the trades once for each branch.
-    # A null id is never flagged, as its conflict id is null.
-    conflicts = (rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_versions"))
-                     .filter(F.col("_versions") > 1)
-                     .select(F.col("transaction_id").alias("_conflict_id")))
+    spread = F.when(F.col("transaction_id").isNull(), F.xxhash64(*TRADE_COLUMNS))
+    rows = rows.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("transaction_id", spread)))
     known = companies.select(F.col("tickerSymbol").alias("_company_ticker"))
-    judged = join_small(rows, known, F.col("tickerSymbol") == F.col("_company_ticker"), "left")
-    judged = judged.join(conflicts, F.col("transaction_id").eqNullSafe(F.col("_conflict_id")), "left")
+    judged = rows.join(known, F.col("tickerSymbol") == F.col("_company_ticker"), "left")
     unknown = F.when(F.col("tickerSymbol").isNotNull() & F.col("_company_ticker").isNull(), F.lit("unknown_ticker"))
-    duplicate = F.when(F.col("_conflict_id").isNotNull(), F.lit("duplicate_id"))
+    duplicate = F.when(F.col("transaction_id").isNotNull() & (F.col("_versions") > 1), F.lit("duplicate_id"))
     rules = F.array_compact(F.concat(broken_rules(TRADE_ROW_RULES), F.array(unknown, duplicate)))
     return judged.select(*TRADE_COLUMNS, "n_copies", rules.alias("broken_rules"))
 

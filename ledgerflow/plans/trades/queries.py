@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ...functions.numeric import price_per_share as per_share
 from ...functions.numeric import to_float32
 from ...operators import mutations, transfers
-from ...operators.relational import join_small, rows_at_max
+from ...operators.relational import rows_at_max
 from ...operators.rules import (check_rule, key_conflicts, length_violations, null_violations, orphan_keys,
                                 predicate_violations)
 from ...session import run_folder
@@ -47,16 +47,18 @@ def load_trades(spark: SparkSession, data_dir: str, namespace: str | None = None
                 with_quarantine: bool = True) -> Warehouse:
     """Judge incoming trades and companies, then publish companies, valid trades and the quarantine.
 
-    Every check runs before anything is published: the judged rows (distinct rows, copy
-    counts, broken rules) are written once and both the published table and the quarantine
-    are read from that write. Jobs that only change the valid trades skip the quarantine.
+    With a quarantine, the judged rows (distinct rows, copy counts, broken rules) are written
+    once, and both the published table and the quarantine are read from that write. Jobs that
+    only change the valid trades skip the quarantine and write those alone.
     """
     wh = Warehouse(spark, namespace or f"trades_{uuid.uuid4().hex[:10]}")
     trades, companies_raw = _raw(spark, data_dir)
     companies = published_companies(companies_raw)
-    judged_path = f"{wh.location}/_judged"
-    judge_trades(trades, companies).write.parquet(judged_path)
-    judged = spark.read.parquet(judged_path)
+    judged = judge_trades(trades, companies)
+    if with_quarantine:
+        judged_path = f"{wh.location}/_judged"
+        judged.write.parquet(judged_path)
+        judged = spark.read.parquet(judged_path)
     wh.create_table(COMPANY_SPEC, companies)
     # The judge applied every rule of the trade table (row rules, key, foreign key against
     # the same published companies), so the valid rows need no second validation pass.
@@ -69,7 +71,7 @@ def load_trades(spark: SparkSession, data_dir: str, namespace: str | None = None
 
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published valid trades: one row per distinct valid trade."""
-    return load_trades(spark, data_dir).table("stocktrade")
+    return load_trades(spark, data_dir, with_quarantine=False).table("stocktrade")
 
 
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def price_per_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid trade with its price per share (2 places, halves away from zero) and company."""
     valid = _valid(spark, data_dir)
     companies = _companies(spark, data_dir).withColumnRenamed("tickerSymbol", "_ticker")
-    joined = join_small(valid, companies, F.col("tickerSymbol") == F.col("_ticker"), "inner")
+    joined = valid.join(companies, F.col("tickerSymbol") == F.col("_ticker"))
     return joined.select("transaction_id", "tickerSymbol", "tradeType", "price", "quantity",
                          per_share(F.col("price"), F.col("quantity")).alias("pricePerShare"), "company_name")
 
@@ -154,7 +156,7 @@ def trade_activity_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(sell, F.col("quantity"))), F.lit(0)).cast("long").alias("sold_quantity"),
         F.sum(F.col("price").cast("double")).alias("traded_value"))
     companies = _companies(spark, data_dir).withColumnRenamed("tickerSymbol", "_ticker")
-    return (join_small(per_ticker, companies, F.col("tickerSymbol") == F.col("_ticker"), "inner")
+    return (per_ticker.join(companies, F.col("tickerSymbol") == F.col("_ticker"))
             .select("tickerSymbol", "company_name", "buys", "sells", "bought_quantity", "sold_quantity",
                     "traded_value"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ...functions.numeric import price_per_share as per_share
 from ...operators import mutations
-from ...operators.relational import at_least_all, concat_frames, join_small
+from ...operators.relational import at_least_all, concat_frames
 from ...sinks.jdbc import write_jdbc
 from ...sources.files import read_table
 from ...tables.catalog import Warehouse, sql_literal
@@ -110,8 +110,7 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade rows joined to companies on the exact ticker; both key columns kept."""
     companies = read_table(spark, data_dir, "stockinfo").select(
         F.col("tickerSymbol").alias("company_ticker"), "company_name")
-    return join_small(_trades(spark, data_dir), companies,
-                      F.col("tickerSymbol") == F.col("company_ticker"), "inner")
+    return _trades(spark, data_dir).join(companies, F.col("tickerSymbol") == F.col("company_ticker"))
 
 
 def compare_all(spark: SparkSession, data_dir: str) -> DataFrame:

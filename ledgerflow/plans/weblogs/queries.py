@@ -37,22 +37,17 @@ def on_time_hits(records: DataFrame) -> DataFrame:
     return rows.filter(stream.lag_seconds(F.col("arrival_ts"), F.col("event_time")) <= stream.MAX_RECORD_AGE_SECONDS)
 
 
-def approx_distinct_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, log_entries: int = 14) -> DataFrame:
     """Hits and estimated distinct client addresses per event date (late records included).
 
-    A HyperLogLog++ sketch per day (relative standard deviation ``rsd``) merges map-side.
-    Days whose estimate is small are recounted exactly, so small counts are exact.
+    A theta sketch per day of up to ``2 ** log_entries`` hashes merges map-side. It counts
+    exactly until it is full; beyond, its error is about 0.8% with 14.
     """
     rows = flat_first_arrivals(read_table(spark, data_dir, "web_log_records")).filter(
-        F.col("event_time").isNotNull() & F.col("client_ip").isNotNull()).select(
-        F.to_date("event_time").alias("event_date"), "client_ip")
-    estimates = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("hits"),
-                                               F.approx_count_distinct("client_ip", rsd).alias("estimate"))
-    small_days = estimates.filter(F.col("estimate") <= exact_below).select("event_date")
-    exact = (rows.join(small_days, "event_date", "left_semi").groupBy("event_date")
-             .agg(F.count_distinct("client_ip").alias("exact")))
-    return (estimates.join(exact, "event_date", "left")
-                     .select("event_date", "hits", F.coalesce("exact", "estimate").cast("long").alias("visitors")))
+        F.col("event_time").isNotNull() & F.col("client_ip").isNotNull())
+    return rows.groupBy(F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("client_ip", log_entries)).cast("long").alias("visitors"))
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

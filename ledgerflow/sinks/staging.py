@@ -2,9 +2,9 @@
 
 The stage is a fresh folder per run, named by target and run time, so resetting it never
 deletes anything. A load reads every staged file once with a named format, appends the rows
-to the target through Spark's job commit, records the files it loaded, and only then deletes
-them; a file already recorded is never loaded again, even if a crash kept it from being
-deleted. Only files written by :func:`stage_files` in the same run are ever deleted.
+to the target through Spark's job commit, and deletes them last. A history notes the files
+before and after the load, so none is ever loaded twice, whenever a crash comes. Only files
+written by :func:`stage_files` in the same run are ever deleted.
 """
 
 from __future__ import annotations
@@ -22,6 +22,13 @@ from ..sources.files import CSV_DIALECT
 from .files import TIMESTAMP_TEXT, parse_timestamp_ntz, write_csv
 
 
+HISTORY = "file string, done boolean"
+
+
+class InterruptedLoad(RuntimeError):
+    """An earlier load of the same files stopped half-way; whether their rows arrived is unknown."""
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A named CSV load format: delimiter, optional double quotes, one header line skipped."""
@@ -100,22 +107,36 @@ def copy_into(spark: SparkSession, target_fqn: str, stage: Stage, fmt: FileForma
               purge: bool = True) -> int:
     """``COPY INTO target FROM @stage FILE_FORMAT = fmt [PURGE = TRUE]``; returns files loaded.
 
-    Files named in the load history are skipped. The rows are appended with ``insertInto``
-    (one atomic job commit), the history is appended next, and only then are the stage's
-    files deleted (files this run staged; nothing else in the folder).
+    The history notes each file as started before the load and as done after it. Files that
+    are done are skipped. A file that was started only may be in the target or not, so
+    :class:`InterruptedLoad` is raised and nothing is loaded until someone has looked. The rows
+    are appended with ``insertInto`` (one atomic job commit), and the stage's files are deleted
+    last (files this run staged; nothing else in the folder).
     """
     target_schema = spark.table(target_fqn).schema
     present = set(list_files(spark, stage.folder))
     staged = [f for f in stage.files if f in present]
-    try:
-        seen = {r[0] for r in spark.read.parquet(history_path).select("file").collect()}
-    except Exception:
-        seen = set()
-    fresh = [f for f in staged if f not in seen]
+    done = _known_files(spark, staged, history_path)
+    if unsure := sorted(f for f, is_done in done.items() if not is_done):
+        raise InterruptedLoad(f"an earlier load of {unsure[0]} ({len(unsure)} files) did not finish")
+    fresh = [f for f in staged if f not in done]
     if fresh:
-        rows = read_staged(spark, fresh, target_schema, fmt)
-        rows.write.insertInto(target_fqn)
-        spark.createDataFrame([(f,) for f in fresh], "file string").write.mode("append").parquet(history_path)
+        _note(spark, fresh, False, history_path)
+        read_staged(spark, fresh, target_schema, fmt).write.insertInto(target_fqn)
+        _note(spark, fresh, True, history_path)
     if purge:
         delete_files(spark, staged)
     return len(fresh)
+
+
+def _known_files(spark: SparkSession, files: list[str], history_path: str) -> dict[str, bool]:
+    """Which of ``files`` the load history names, and whether their load is done."""
+    if not files or not list_files(spark, history_path, ".parquet"):
+        return {}
+    history = spark.read.schema(HISTORY).parquet(history_path)
+    asked = spark.createDataFrame([(f,) for f in files], "file string")
+    return dict(history.join(asked, "file").groupBy("file").agg(F.max("done")).collect())
+
+
+def _note(spark: SparkSession, files: list[str], done: bool, history_path: str) -> None:
+    spark.createDataFrame([(f, done) for f in files], HISTORY).write.mode("append").parquet(history_path)

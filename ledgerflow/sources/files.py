@@ -28,16 +28,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv_infer(spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = False) -> DataFrame:
-    """A headed CSV with inferred column types.
-
-    Inference costs an extra pass over the input; pipelines that know their columns should
-    use :func:`read_csv_schema`. Empty fields read as null.
-    """
-    return (spark.read.options(**CSV_DIALECT).option("inferSchema", "true").option("encoding", encoding)
-                 .option("multiLine", str(multiline).lower()).csv(path))
-
-
 def read_csv_schema(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
                     mode: str = "FAILFAST", multiline: bool = False, **options: str) -> DataFrame:
     """A headed CSV read with an explicit schema, matched by position.

@@ -46,6 +46,13 @@ def test_point_lookup_pushes_key_into_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(transaction_id), IsNotNull(tickerSymbol), EqualTo(transaction_id,42)" in text
 
 
+@pytest.mark.parametrize("query", [trades.price_per_share, trades.frequent_buys, trades._valid], ids=lambda f: f.__name__)
+def test_judging_scans_the_trades_once(spark, small_dir, query):
+    scans = [line for line in plan_text(query(spark, small_dir)).splitlines()
+             if "FileScan parquet" in line and "transaction_id#" in line]
+    assert len(scans) == 1
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     text = plan_text(trades.totals_by_trade_type(spark, small_dir))
     assert "ReadSchema: struct<tickerSymbol:string,company_name:string>" in text

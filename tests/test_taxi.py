@@ -93,3 +93,19 @@ def test_purge_deletes_only_the_files_it_staged(spark, small_dir, scratch):
     assert wh.table("t").count() == trips.count()
     assert copy_into(spark, wh.fqn("t"), stage, FileFormat(), f"{scratch}/history") == 0
     assert wh.table("t").count() == trips.count()
+
+
+def test_interrupted_load_is_not_repeated(spark, scratch):
+    from ledgerflow.sinks.staging import FileFormat, InterruptedLoad, copy_into, stage_files
+    from ledgerflow.tables.spec import TableSpec
+
+    wh = Warehouse(spark, "taxi_interrupted_test")
+    numbers = spark.range(3)
+    wh.create_table(TableSpec("whole", numbers.schema), validate=False)
+    stage = stage_files(numbers.selectExpr("concat('x', id) as id"), f"{scratch}/stage", "whole")
+    history = f"{scratch}/history"
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):  # the load itself fails half-way
+        copy_into(spark, wh.fqn("whole"), stage, FileFormat(), history)
+    with pytest.raises(InterruptedLoad):
+        copy_into(spark, wh.fqn("whole"), stage, FileFormat(), history)
+    assert wh.table("whole").count() == 0
