@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import run_folder, table_path
 
+# Has Spark delete a query's shuffle files when the query ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # A word: any run of characters other than the ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,11 +22,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet below the session's shared folder and read back.
 
     Later steps then start from files every executor sees: nothing is computed twice, and a
-    lost executor costs only its running tasks.
+    lost executor costs only its running tasks. The shuffle files behind it aren't needed any
+    more and go at once, so a job of many steps needs the disk of its largest step only.
     """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, label), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_row(df: DataFrame) -> Column:
