@@ -14,12 +14,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from ledgerflow.llm.common import read_table, stored, whole_row
+from ledgerflow.llm.common import WORD, read_table, stored, whole_row
 
 LENGTH = 400
 PIECE = 32
@@ -224,18 +226,30 @@ def _rest(data: str, spans: str) -> Column:
                   done -> concat(done.kept, substring({data}, cast(done.at + 1 as int))))"""))
 
 
+@F.pandas_udf(StringType())
+def _text_outside(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """The text between the byte ranges; characters that a range takes only in part go whole."""
+    def rest(text: str | None, starts: np.ndarray, ends: np.ndarray) -> str | None:
+        if text is None or not len(starts):
+            return text
+        data = text.encode()
+        return "".join(data[a:b].decode(errors="ignore") for a, b in zip([0, *ends], [*starts, len(data)]))
+
+    return pd.Series(list(map(rest, texts, starts, ends)), dtype=object)
+
+
 def unrepeated_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings cut from the text; a document left without words goes.
 
     A character that a cut leaves incomplete goes too, and ``n_chars``, if there, is counted anew.
     """
-    text = F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")
-    done = without_repeats(docs).select("row.*", F.when(F.size("spans") > 0, text).alias("_rest"))
-    for name in docs.columns:
-        if name == "text":
-            done = done.withColumn("text", F.coalesce("_rest", "text"))
-    done = done.filter(F.col("_rest").isNull() | F.col("_rest").rlike(r"[^\x20\x09-\x0D]")).drop("_rest")
-    return done.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else done
+    done = without_repeats(docs).select("row", (F.size("spans") > 0).alias("cut"),
+                                        _text_outside("row.text", "spans.start", "spans.end").alias("rest"))
+    done = done.filter(~F.col("cut") | F.col("rest").rlike(WORD))
+    columns = {name: F.col(f"row.`{name}`") for name in docs.columns} | {"text": F.col("rest")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("rest").cast(docs.schema["n_chars"].dataType)
+    return done.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:

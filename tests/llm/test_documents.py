@@ -54,6 +54,14 @@ def test_repeated_strings_match_brute_force(docs):
     assert cut.columns == docs.columns and cut.filter("char_length(text) != n_chars").count() == 0
 
 
+def test_a_cut_inside_a_character_removes_all_of_it(spark, texts):
+    # U+0100 and U+0140 differ in their first byte only, U+0100 and U+0101 in their last.
+    shared = texts[3][:500]
+    rows = [(1, "one \u0100" + shared + "\u0100 \ufffd end"), (2, "two \u0140" + shared + "\u0101 end"), (3, None)]
+    left = repeats.unrepeated_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {1: "one  \ufffd end", 2: "two  end", 3: None}
+
+
 def test_statistics_match_their_definition(texts):
     for text in texts:
         words = WORD.findall(text or "")
