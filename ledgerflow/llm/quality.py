@@ -108,15 +108,16 @@ def estimate(vectors: DataFrame) -> DataFrame:
     return stored(fit, "quality-fit")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Statistics and verdict per document: ``row`` (the input's columns), the statistics,
-    ``base_failed``, ``distance`` and ``kept``, one row per input row.
+def judge(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Statistics and verdict per document: ``row`` (the input's columns, or those of ``carried``),
+    the statistics, ``base_failed``, ``distance`` and ``kept``, one row per input row.
 
     The base rules reject texts under ``MIN_WORDS`` words (null and empty texts too) or with
     over ``MAX_REPEATED_PERCENT`` percent repeated words; only the rest is estimated and
     measured. Null languages and sources are groups like any other.
     """
-    counted = docs.select(whole_row(docs), docs["lang"].alias("lang"), docs["source"].alias("source"),
+    row = whole_row(docs) if carried is None else F.struct(*[docs[f"`{name}`"] for name in carried]).alias("row")
+    counted = docs.select(row, docs["lang"].alias("lang"), docs["source"].alias("source"),
                           statistics(docs["text"]).alias("s")).select("row", "lang", "source", "s.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = stored(counted.withColumn("base_failed", failed).withColumn("x", F.array(*_vector())), "quality-rows")
@@ -142,6 +143,5 @@ def good_documents(docs: DataFrame) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
-    return judge(docs).select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                              "base_failed", "kept", "distance")
+    return judge(read_table(spark, data_dir, "documents"), carried=["doc_id"]).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
