@@ -34,7 +34,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
-    return packing.packed_pieces(docs)
+    return packing.pack(docs, packing.tokenizer_text())
 
 
 STAGES = [

@@ -155,12 +155,8 @@ def tokenizer_text(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The packed pieces with a checksum in place of their tokens."""
-    return pack(docs, tokenizer_text()).withColumn("ids_crc32", F.crc32("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step_group")
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document packed into training sequences."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    """Every document packed into training sequences, with a checksum in place of each piece's tokens."""
+    pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_text())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step_group")

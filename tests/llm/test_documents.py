@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerflow.llm import language, licence_texts, licences, mixing, near_duplicates, packing, quality, repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -110,6 +111,12 @@ def test_packing_keeps_every_token_once(docs):
     assert max(filled.values()) <= 2048
 
 
+def test_the_corpus_pipeline_ends_in_tokens(spark, docs):
+    pieces = corpus_pipeline.packed_sequences(spark, docs.filter("doc_id = 8"), "").collect()
+    tokenizer = Tokenizer.from_str(packing.tokenizer_text())
+    assert [list(array("I", bytes(p.ids))) for p in pieces] == [tokenizer.encode("one two", add_special_tokens=False).ids + [1]]
+
+
 def test_word_cache_agrees_with_the_tokenizer():
     words = packing.word_tokens(packing.tokenizer_text())
     for text in ["It's O'Clock, isn't IT?", "x,y. a., b!!", "<|endoftext|> <|ENDOFTEXT|>", "ΣΑΣ İz é̀ ñ b", " a  b\tc\r\n", "1234 a1b2"]:
@@ -137,7 +144,7 @@ def test_language_is_right_on_held_out_documents(spark, medium_dir):
 
 @pytest.mark.parametrize("operator", [
     near_duplicates.classes, near_duplicates.one_of_each_class, repeats.without_repeats, repeats.unrepeated_documents,
-    quality.judge, quality.good_documents, mixing.mix, mixing.mixed_documents, packing.packed_pieces,
-    licences.find_licences, lambda docs: language.identify(docs, language.fit(docs))])
+    quality.judge, quality.good_documents, mixing.mix, mixing.mixed_documents,
+    lambda docs: packing.pack(docs, packing.tokenizer_text()), licences.find_licences, lambda docs: language.identify(docs, language.fit(docs))])
 def test_an_empty_table_gives_an_empty_result(no_docs, operator):
     assert operator(no_docs).count() == 0
