@@ -23,8 +23,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings that occur more than once in the corpus."""
-    return repeats.unrepeated_documents(docs)
+    """Cut passages of over 50 words, and strings as long, that occur more than once in the corpus."""
+    return repeats.unrepeated_documents(docs, repeats.by_words)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ segments are repeated as a whole. Where an anchor has several different segments
 are fetched and indexed: the suffixes in order give the Burrows-Wheeler transform, matches with
 the neighbouring suffix are measured at the ends of its runs only, and all other match lengths
 follow by counting down along the text. Windows matched in full are repeated.
+
+Passages can also be found by their words: each word is then spelled with ``WORD_BYTES`` bytes at
+least, so that every passage of over 50 words fills a window, however short its words are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,12 +29,23 @@ from ledgerflow.llm.common import WORD, read_table, stored, whole_row
 
 LENGTH = 400
 PIECE = 32
+# What a word and the space after it take at least in a text spelled by words.
+WORD_BYTES = LENGTH // 50
 # Text indexed at once in a task; anchors are independent, so a task goes through them in turn.
 INDEX_BYTES = 4_000_000
 # Ends each segment in the index; no UTF-8 text has this byte.
 SEPARATOR = 255
 
 
+def as_written(text: str | None) -> bytes:
+    return (text or "").encode()
+
+
+def by_words(text: str | None) -> bytes:
+    """The words of a text, one space apart, short ones filled up with spaces."""
+    return b"".join([word.ljust(WORD_BYTES - 1) + b" " for word in (text or "").encode().split()])
+
+
 def piece_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the ``PIECE`` bytes from each position, by joining halves."""
     h, width, factor = data.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
@@ -131,7 +146,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def corpus_segments(docs: DataFrame) -> DataFrame:
+def corpus_segments(docs: DataFrame, spell: Callable[[str | None], bytes]) -> DataFrame:
     """``(doc_id, text_key, anchor, digest, start, windows, inner)`` of every segment of every text."""
     names = ["doc_id", "text_key", "anchor", "digest", "start", "windows", "inner"]
 
@@ -139,7 +154,7 @@ def corpus_segments(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                data = memoryview((text.as_py() or "").encode())
+                data = memoryview(spell(text.as_py()))
                 rows += [(doc_id, key, int(anchor) - (1 << 63), xxhash.xxh3_64_intdigest(data[s:s + w + LENGTH - 1]) - (1 << 63),
                           s, w, int(several)) for anchor, s, w, several in text_segments(data)]
             if rows:
@@ -149,7 +164,7 @@ def corpus_segments(docs: DataFrame) -> DataFrame:
         found, ", ".join(f"{name} long" for name in names))
 
 
-def indexed_repeats(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def indexed_repeats(docs: DataFrame, wanted: DataFrame, spell: Callable[[str | None], bytes]) -> DataFrame:
     """``(digest, low, high)``: repeated windows, as ranges within the segments of ``wanted``."""
     fetched, ranges = "anchor long, digest long, data binary", "digest long, low long, high long"
 
@@ -157,7 +172,7 @@ def indexed_repeats(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text, parts in zip(batch.column(0), batch.column(1).to_pylist()):
-                data = text.as_py().encode()
+                data = spell(text.as_py())
                 rows += [(p["anchor"], p["digest"], data[p["start"]:p["start"] + p["windows"] + LENGTH - 1]) for p in parts]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
@@ -184,15 +199,15 @@ def indexed_repeats(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                  .select("d.text", "p.parts").mapInArrow(fetch, fetched).repartition("anchor").mapInArrow(index, ranges))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(text_key, spans)``: the byte ranges of each text that lie in repeated strings, in order."""
-    segments = stored(corpus_segments(docs), "repeats-segments")
+def repeated_spans(docs: DataFrame, spell: Callable[[str | None], bytes] = as_written) -> DataFrame:
+    """``(text_key, spans)``: the byte ranges of each text, as spelled, that lie in repeated strings, in order."""
+    segments = stored(corpus_segments(docs, spell), "repeats-segments")
     kinds = stored(segments.groupBy("anchor", "digest").agg(
         F.count("*").alias("times"), F.max("inner").alias("inner"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("one")), "repeats-kinds")
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner")) \
                    .filter("kinds > 1 or inner = 1").select("anchor")
     wanted = kinds.join(several, "anchor").select(kinds["anchor"], "digest", "one.*")
-    found = indexed_repeats(docs, wanted).join(kinds.filter("times > 1").select("digest"), "digest", "left_anti")
+    found = indexed_repeats(docs, wanted, spell).join(kinds.filter("times > 1").select("digest"), "digest", "left_anti")
     whole = kinds.filter("times > 1").select("digest", F.lit(0).cast("long").alias("low"), F.col("one.windows").alias("high"))
     places = segments.select("text_key", "digest", "start").distinct().join(stored(found.unionByName(whole), "repeats-found"), "digest")
     ranges = places.select("text_key", (F.col("start") + F.col("low")).alias("start"),
@@ -205,16 +220,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                  .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
+def _with_spans(docs: DataFrame, spell: Callable[[str | None], bytes] = as_written) -> DataFrame:
+    """``row`` (the input's columns) and its repeated ``spans``, per row."""
+    spans = repeated_spans(docs.select(docs["doc_id"], docs["text"]), spell)
+    rows = docs.select(whole_row(docs), F.xxhash64(docs["text"]).alias("text_key"))
+    return rows.join(spans, "text_key", "left").select(
+        "row", F.coalesce("spans", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")).alias("spans"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``row`` (the input's columns), ``spans`` (removed byte ranges) and ``kept`` (other bytes), per row.
 
     A null text counts as empty, and texts shorter than ``LENGTH`` bytes stay whole. All copies
     of a repeated string go, the first too; repeated rows and a text's own repeats count.
     """
-    spans = repeated_spans(docs.select(docs["doc_id"], docs["text"]))
-    rows = docs.select(whole_row(docs), F.encode(F.coalesce(docs["text"], F.lit("")), "UTF-8").alias("data"),
-                       F.xxhash64(docs["text"]).alias("text_key"))
-    joined = rows.join(spans, "text_key", "left").withColumn("spans", F.coalesce("spans", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")))
+    joined = _with_spans(docs).withColumn("data", F.encode(F.coalesce("row.text", F.lit("")), "UTF-8"))
     return joined.select("row", "spans", _rest("data", "spans").alias("kept"), F.octet_length("data").cast("long").alias("n_bytes"))
 
 
@@ -226,25 +246,47 @@ def _rest(data: str, spans: str) -> Column:
                   done -> concat(done.kept, substring({data}, cast(done.at + 1 as int))))"""))
 
 
+def _outside(data: bytes, starts: np.ndarray, ends: np.ndarray) -> str:
+    """The text between the byte ranges; characters that a range takes only in part go whole."""
+    return "".join(data[a:b].decode(errors="ignore") for a, b in zip([0, *ends], [*starts, len(data)]))
+
+
+def _in_text(data: bytes, places: np.ndarray) -> np.ndarray:
+    """Places in a text spelled by words as places in the text; those after a word are where the next begins."""
+    words = [match.span() for match in re.finditer(rb"[^\x20\x09-\x0D]+", data)]
+    begin, end = np.array([*words, (len(data), len(data))]).T
+    spelled = np.append(0, np.cumsum(np.maximum(end - begin + 1, WORD_BYTES)[:-1]))
+    word = np.searchsorted(spelled, places, side="right") - 1
+    within = places - spelled[word]
+    return np.where(within < (end - begin)[word], begin[word] + within, begin[np.minimum(word + 1, len(words))])
+
+
 @F.pandas_udf(StringType())
 def _text_outside(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    """The text between the byte ranges; characters that a range takes only in part go whole."""
+    return pd.Series([_outside(text.encode(), a, b) if len(a) else text for text, a, b in zip(texts, starts, ends)], dtype=object)
+
+
+@F.pandas_udf(StringType())
+def _words_outside(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     def rest(text: str | None, starts: np.ndarray, ends: np.ndarray) -> str | None:
-        if text is None or not len(starts):
+        if not len(starts):
             return text
         data = text.encode()
-        return "".join(data[a:b].decode(errors="ignore") for a, b in zip([0, *ends], [*starts, len(data)]))
+        return _outside(data, _in_text(data, starts), _in_text(data, ends))
 
     return pd.Series(list(map(rest, texts, starts, ends)), dtype=object)
 
 
-def unrepeated_documents(docs: DataFrame) -> DataFrame:
+def unrepeated_documents(docs: DataFrame, spell: Callable[[str | None], bytes] = as_written) -> DataFrame:
     """``docs`` with repeated strings cut from the text; a document left without words goes.
 
-    A character that a cut leaves incomplete goes too, and ``n_chars``, if there, is counted anew.
+    Spelled ``by_words``, every repeated passage of over 50 words counts as well, and white space
+    between words counts as one space. A character that a cut leaves incomplete goes too, and
+    ``n_chars``, if there, is counted anew.
     """
-    done = without_repeats(docs).select("row", (F.size("spans") > 0).alias("cut"),
-                                        _text_outside("row.text", "spans.start", "spans.end").alias("rest"))
+    outside = _words_outside if spell is by_words else _text_outside
+    done = _with_spans(docs, spell).select("row", (F.size("spans") > 0).alias("cut"),
+                                           outside("row.text", "spans.start", "spans.end").alias("rest"))
     done = done.filter(~F.col("cut") | F.col("rest").rlike(WORD))
     columns = {name: F.col(f"row.`{name}`") for name in docs.columns} | {"text": F.col("rest")}
     if "n_chars" in columns:

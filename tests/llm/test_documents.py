@@ -63,6 +63,18 @@ def test_a_cut_inside_a_character_removes_all_of_it(spark, texts):
     assert {r.doc_id: r.text for r in left} == {1: "one  \ufffd end", 2: "two  end", 3: None}
 
 
+def test_the_corpus_pipeline_cuts_every_repeated_passage_of_over_50_words(spark, texts):
+    short = " ".join(word[:3] for word in texts[3].split()[:51])  # well under 400 bytes
+    some = " ".join(texts[4].split()[:30])
+    rows = [(1, f"first {short} one {some} x"), (2, "second\n" + short.replace(" ", "\n", 9) + "\ntwo " + some), (3, None)]
+    left = corpus_pipeline.repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.text for r in left} == {1: f"first one {some} x", 2: f"second\ntwo {some}", 3: None}
+    long = "é" * 300  # made-up text without spaces
+    rows = [(1, f"a{long}b"), (2, f"c{long}d")]
+    left = corpus_pipeline.repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.text for r in left} == {1: "ab", 2: "cd"}
+
+
 def test_statistics_match_their_definition(texts):
     for text in texts:
         words = WORD.findall(text or "")
