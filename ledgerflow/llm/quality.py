@@ -32,7 +32,7 @@ LEAST_SPREAD = (0.05, 0.1, 0.15, 0.15)
 # of normal data (for 4 components).
 SUPPORT, CONSISTENCY = 0.75, 1.486
 STEPS = 4
-# Groups smaller than this use their language's estimate, or that of all documents.
+# Groups smaller than this use the estimate of their whole language, or that of all documents.
 LEAST_GROUP = 200
 # Squared Mahalanobis distance beyond which a document is rejected.
 MAX_DISTANCE = 42.0
@@ -124,13 +124,19 @@ def judge(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
 
     sizes = rows.filter("not base_failed").groupBy("lang", "source").count()
     in_language = sizes.groupBy("lang").agg(F.sum("count").alias("in_lang"))
+    # Nulls are written out, so that a null source isn't taken for its whole language.
+    own, language = (F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (["s.lang", "s.source"], ["s.lang"]))
     named = sizes.alias("s").join(in_language.alias("l"), F.expr("s.lang <=> l.lang")).select(
-        "s.lang", "s.source", F.when(F.col("count") >= LEAST_GROUP, F.to_json(F.struct("s.lang", "s.source")))
-        .when(F.col("in_lang") >= LEAST_GROUP, F.to_json(F.struct("s.lang"))).otherwise("all").alias("group"))
+        "s.lang", "s.source", F.when(F.col("count") >= LEAST_GROUP, own)
+        .when(F.col("in_lang") >= LEAST_GROUP, language).otherwise("all").alias("group"),
+        F.array(own, language, F.lit("all")).alias("groups"))
     named = stored(named, "quality-groups")
     grouped = rows.alias("r").join(named.alias("g"), F.expr("r.lang <=> g.lang and r.source <=> g.source"), "left") \
                   .select("r.*", "group")
-    fit = estimate(grouped.filter("not base_failed").select("group", "x"))
+    # A language's estimate, and that of all documents, rests on large groups' rows too.
+    members = named.select("lang", "source", F.explode("groups").alias("group")).join(named.select("group").distinct(), "group", "left_semi")
+    fit = estimate(rows.filter("not base_failed").alias("r").join(
+        members.alias("m"), F.expr("r.lang <=> m.lang and r.source <=> m.source")).select("group", "x"))
     return grouped.join(fit, "group", "left").withColumn("distance", _distance()).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False))).select(
         "row", *STATISTICS, "base_failed", "distance", "kept")

@@ -92,6 +92,16 @@ def test_quality_keeps_prose_and_rejects_symbols(spark, docs, texts):
     assert set(range(13, 43)) <= kept and not {5, 6, 7, 8, 11, 900} & kept
 
 
+def test_a_rare_source_is_judged_by_all_documents_of_its_language(spark, texts):
+    words = " ".join(t for t in texts[13:43]).split()
+    rows = [(i, " ".join(words[7 * i:7 * i + 80]), "en", "large") for i in range(220)]
+    # Made-up junk, alone in its source; and alone in its language.
+    noisy = " ".join(w + "###" for w in words[:80])
+    rows += [(900, noisy, "en", "rare"), (901, noisy, "fr", "rare"), (902, rows[0][1], "en", "other")]
+    kept = {r.doc_id for r in quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert 902 in kept and not {900, 901} & kept
+
+
 def test_mix_follows_its_targets(docs):
     rows = [tuple(r) for r in mixing.mix(docs, keep=["doc_id"]).select(
         "row.doc_id", "size", "source", "source_size", "target", "repeats").collect()]
