@@ -1,4 +1,9 @@
-"""Texts of common licences and the short notices that stand for them, by SPDX identifier."""
+"""Texts of common licences and the short notices that stand for them, by SPDX identifier.
+
+The long ones lie in ``licence_files``, from their first section to their last, without title or appendix.
+"""
+
+from importlib import resources
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
@@ -59,6 +64,13 @@ written permission.
 
 """
 
+FILES = ["Apache-2.0", "GPL-3.0-only", "CC-BY-4.0", "CC-BY-SA-4.0"]
+
+
+def full_text(name: str) -> str:
+    return resources.files("ledgerflow.llm").joinpath("licence_files", f"{name}.txt").read_text(encoding="utf-8")
+
+
 # (identifier, text); one licence may have several texts.
 KNOWN = [
     ("MIT", MIT),
@@ -67,6 +79,7 @@ KNOWN = [
     ("ISC", ISC),
     ("BSD-2-Clause", BSD_2 + BSD_WARRANTY),
     ("BSD-3-Clause", BSD_3 + BSD_WARRANTY),
+    *[(name, full_text(name)) for name in FILES],
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),

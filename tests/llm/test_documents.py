@@ -154,6 +154,17 @@ def test_licences_are_found_however_they_are_written(spark):
     assert all(re.search(licences.MARKERS, text.lower()) for _, text in licence_texts.KNOWN)
 
 
+def test_full_licences_are_found_inside_longer_texts(spark):
+    full = [(name, text) for name, text in licence_texts.KNOWN if len(text) > 500]
+    rows = [(i, f"{name} License\n\nCopyright (c) 2020 Some Body\n\n{text}\n\nMore text.") for i, (name, text) in enumerate(full)]
+    rows += [(100, f"Cut off: {licence_texts.MIT[:300]} {licence_texts.MIT.replace(chr(10), ' ')} {licence_texts.ISC}"),
+             (101, licence_texts.MIT.replace("free of charge", "for a fee"))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(i, name) for i, (name, _) in enumerate(full)] + [(100, "MIT"), (100, "ISC")]
+    assert Counter((r.doc_id, r.licence) for r in found) == Counter(want)
+    assert {"Apache-2.0", "GPL-3.0-only", "CC-BY-4.0", "CC-BY-SA-4.0"} <= {name for name, _ in full}
+
+
 def test_language_is_right_on_held_out_documents(spark, medium_dir):
     got = language.document_languages(spark, medium_dir)
     lang = spark.read.parquet(os.path.join(medium_dir, "documents.parquet")).select("doc_id", F.col("lang").alias("truth"))
