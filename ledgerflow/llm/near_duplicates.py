@@ -248,11 +248,12 @@ def links(sets: DataFrame) -> DataFrame:
 
 
 def classes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, component_id)`` per row of ``docs``.
+    """``(doc_id, text_key, n_shingles, component_id, class)`` per row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` in the row's class, which is the row alone if it
     links with nothing. Texts without words, and null ones, have no shingles and no links.
-    Repeated rows are in one class; a null id counts as no id.
+    Repeated rows are in one class; a null id counts as no id. ``class`` names the class even
+    if none of its rows has an id.
     """
     docs = docs.select(docs["doc_id"], docs["text"])
     found = stored(document_sets(docs), "near-documents")
@@ -261,9 +262,9 @@ def classes(docs: DataFrame) -> DataFrame:
     smallest = found.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     placed = smallest.join(joined, smallest.set_key == joined.id, "left").withColumn("class", F.coalesce("component", "set_key"))
     least = placed.groupBy("class").agg(F.min("least").alias("component_id"))
-    named = placed.join(least, "class").select("set_key", "component_id")
+    named = placed.join(least, "class").select("set_key", "component_id", "class")
     return found.join(named, "set_key", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "class")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +278,7 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     Documents without words are in no class and all stay. Of repeated rows with that id, one stays.
     """
     found = classes(docs)
-    first = stored(found.filter("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(
+    first = stored(found.filter("n_shingles > 0").groupBy("class").agg(F.min(F.struct(
         F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one")).select("one.doc_id", "one.text_key"), "near-first")
     rows = docs.select(whole_row(docs), docs["doc_id"].cast("long").alias("id"), F.xxhash64(docs["text"]).alias("key"),
                        F.coalesce(docs["text"].rlike(WORD), F.lit(False)).alias("worded"))

@@ -42,6 +42,12 @@ def test_one_document_of_each_class_stays(docs):
     assert len(ids) == len(set(ids)) and {0, 3, 5, 6, 8} <= set(ids) and not {1, 2, 9} & set(ids)
 
 
+def test_different_texts_without_an_id_all_stay(spark, texts):
+    rows = [(None, texts[20]), (None, texts[21]), (None, texts[21]), (1, texts[22])]
+    left = near_duplicates.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r.text for r in left) == Counter(texts[20:23])
+
+
 def test_repeated_strings_match_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(d[i:i + 400] for _, d in rows for i in range(len(d) - 399))
