@@ -6,7 +6,8 @@ windows with one anchor form a segment, and only a segment's digest is shuffled
 segments are repeated as a whole. Where an anchor has several different segments, their bytes
 are fetched and indexed: the suffixes in order give the Burrows-Wheeler transform, matches with
 the neighbouring suffix are measured at the ends of its runs only, and all other match lengths
-follow by counting down along the text. Windows matched in full are repeated.
+follow by counting down along the text. Windows matched in full are repeated. An anchor with more
+bytes than one index takes has its windows counted by their own hashes instead, over all tasks.
 
 Passages can also be found by their words: each word is then spelled with ``WORD_BYTES`` bytes at
 least, so that every passage of over 50 words fills a window, however short its words are.
@@ -31,7 +32,7 @@ LENGTH = 400
 PIECE = 32
 # What a word and the space after it take at least in a text spelled by words.
 WORD_BYTES = LENGTH // 50
-# Text indexed at once in a task; anchors are independent, so a task goes through them in turn.
+# Text indexed at once in a task, which goes through its anchors in turn; no anchor there has more.
 INDEX_BYTES = 4_000_000
 # Ends each segment in the index; no UTF-8 text has this byte.
 SEPARATOR = 255
@@ -164,10 +165,8 @@ def corpus_segments(docs: DataFrame, spell: Callable[[str | None], bytes]) -> Da
         found, ", ".join(f"{name} long" for name in names))
 
 
-def indexed_repeats(docs: DataFrame, wanted: DataFrame, spell: Callable[[str | None], bytes]) -> DataFrame:
-    """``(digest, low, high)``: repeated windows, as ranges within the segments of ``wanted``."""
-    fetched, ranges = "anchor long, digest long, data binary", "digest long, low long, high long"
-
+def segment_bytes(docs: DataFrame, wanted: DataFrame, spell: Callable[[str | None], bytes]) -> DataFrame:
+    """``(anchor, digest, data)`` of the segments of ``wanted``."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -178,25 +177,57 @@ def indexed_repeats(docs: DataFrame, wanted: DataFrame, spell: Callable[[str | N
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
                                                  ["anchor", "digest", "data"])
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = {d: (a, s) for batch in batches for a, d, s in zip(*(c.to_pylist() for c in batch.columns))}
-        waiting = sorted(segments, key=lambda d: segments[d][0])
-        while waiting:
-            size = count = 0
-            while count < len(waiting) and (size < INDEX_BYTES or segments[waiting[count]][0] == segments[waiting[count - 1]][0]):
-                size += len(segments[waiting[count]][1])
-                count += 1
-            chunk, waiting = waiting[:count], waiting[count:]
-            low, high = _runs(repeated_windows([segments[d][1] for d in chunk]))
-            begins = np.cumsum([0] + [len(segments[d][1]) + 1 for d in chunk])
-            of = np.searchsorted(begins, low, side="right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(chunk, np.int64)[of]), pa.array(low - begins[of]),
-                                              pa.array(high - begins[of])], ["digest", "low", "high"])
-
     parts = wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows")).alias("parts"))
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], F.xxhash64(docs["text"]).alias("text_key"))
     return (texts.alias("d").join(parts.alias("p"), F.expr("d.doc_id <=> p.doc_id and d.text_key = p.text_key"))
-                 .select("d.text", "p.parts").mapInArrow(fetch, fetched).repartition("anchor").mapInArrow(index, ranges))
+                 .select("d.text", "p.parts").mapInArrow(fetch, "anchor long, digest long, data binary"))
+
+
+def indexed_repeats(docs: DataFrame, wanted: DataFrame, spell: Callable[[str | None], bytes]) -> DataFrame:
+    """``(digest, low, high)``: repeated windows, as ranges within the segments of ``wanted``."""
+    def ranges(segments: dict[int, bytes]) -> pa.RecordBatch:
+        low, high = _runs(repeated_windows(list(segments.values())))
+        begins = np.cumsum([0] + [len(data) + 1 for data in segments.values()])
+        of = np.searchsorted(begins, low, side="right") - 1
+        return pa.RecordBatch.from_arrays([pa.array(np.array(list(segments), np.int64)[of]), pa.array(low - begins[of]),
+                                           pa.array(high - begins[of])], ["digest", "low", "high"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, last = {}, 0, None
+        for batch in batches:
+            for anchor, digest, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= INDEX_BYTES and anchor != last:
+                    yield ranges(held)
+                    held, size = {}, 0
+                if digest not in held:
+                    held[digest] = data
+                    size += len(data)
+                last = anchor
+        if held:
+            yield ranges(held)
+
+    return segment_bytes(docs, wanted, spell).repartition("anchor").sortWithinPartitions("anchor") \
+        .mapInArrow(index, "digest long, low long, high long")
+
+
+def counted_repeats(docs: DataFrame, wanted: DataFrame, spell: Callable[[str | None], bytes]) -> DataFrame:
+    """The same as ``indexed_repeats``, by counting the hash of every window: no task needs all of an anchor."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for digest, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                view, windows = memoryview(data), len(data) - LENGTH + 1
+                found = np.fromiter((xxhash.xxh3_64_intdigest(view[i:i + LENGTH]) for i in range(windows)), np.uint64, windows)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(windows, digest)),
+                                                  pa.array(np.arange(windows))], ["window", "digest", "at"])
+
+    windows = stored(segment_bytes(docs, wanted, spell).select("digest", "data").mapInArrow(
+        hashed, "window long, digest long, at long"), "repeats-windows").withColumn("share", F.expr("cast(pmod(digest, 64) as int)"))
+    # A window in very many segments is looked up in 64 shares, of which it has those whose bits are set.
+    repeated = windows.groupBy("window").agg(F.count("*").alias("times"), F.expr("bit_or(shiftleft(1L, share))").alias("shares")) \
+                      .filter("times > 1").select("window", F.explode(F.expr("filter(sequence(0, 63), s -> getbit(shares, s) = 1)")).alias("share"))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("at"))
+    return windows.join(repeated, ["window", "share"]).withColumn("run", F.col("at") - place).groupBy("digest", "run").agg(
+        F.min("at").alias("low"), (F.max("at") + 1).alias("high")).select("digest", "low", "high")
 
 
 def repeated_spans(docs: DataFrame, spell: Callable[[str | None], bytes] = as_written) -> DataFrame:
@@ -204,10 +235,14 @@ def repeated_spans(docs: DataFrame, spell: Callable[[str | None], bytes] = as_wr
     segments = stored(corpus_segments(docs, spell), "repeats-segments")
     kinds = stored(segments.groupBy("anchor", "digest").agg(
         F.count("*").alias("times"), F.max("inner").alias("inner"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("one")), "repeats-kinds")
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner")) \
-                   .filter("kinds > 1 or inner = 1").select("anchor")
-    wanted = kinds.join(several, "anchor").select(kinds["anchor"], "digest", "one.*")
-    found = indexed_repeats(docs, wanted, spell).join(kinds.filter("times > 1").select("digest"), "digest", "left_anti")
+    several = stored(kinds.groupBy("anchor").agg(
+        F.count("*").alias("kinds"), F.max("inner").alias("inner"), F.sum(F.col("one.windows") + LENGTH - 1).alias("size"))
+        .filter("kinds > 1 or inner = 1").select("anchor", (F.col("size") > INDEX_BYTES).alias("large")), "repeats-anchors")
+    wanted = kinds.join(several, "anchor").select(kinds["anchor"], "digest", "one.*", "large")
+    found = indexed_repeats(docs, wanted.filter("not large"), spell)
+    if not several.filter("large").isEmpty():
+        found = found.unionByName(counted_repeats(docs, wanted.filter("large"), spell))
+    found = found.join(kinds.filter("times > 1").select("digest"), "digest", "left_anti")
     whole = kinds.filter("times > 1").select("digest", F.lit(0).cast("long").alias("low"), F.col("one.windows").alias("high"))
     places = segments.select("text_key", "digest", "start").distinct().join(stored(found.unionByName(whole), "repeats-found"), "digest")
     ranges = places.select("text_key", (F.col("start") + F.col("low")).alias("start"),

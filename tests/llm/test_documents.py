@@ -61,6 +61,24 @@ def test_repeated_strings_match_brute_force(docs):
     assert cut.columns == docs.columns and cut.filter("char_length(text) != n_chars").count() == 0
 
 
+def test_an_anchor_of_many_segments_is_not_indexed_in_one_task(spark, texts, monkeypatch):
+    passage, own = texts[3][:600], texts[12]
+    data = [f"{own[900 * i:900 * i + 400]} {passage[20 * (i % 3):]} {own[900 * i + 400:900 * i + 900]}" for i in range(12)]
+    index = repeats.indexed_repeats
+
+    def bounded(docs, wanted, spell):
+        assert wanted.groupBy("anchor").agg(F.sum(F.col("windows") + 399).alias("size")).filter("size > 3000").isEmpty()
+        return index(docs, wanted, spell)
+
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 3000)
+    monkeypatch.setattr(repeats, "indexed_repeats", bounded)
+    seen = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
+    gone = [{j for i in range(len(d) - 399) if seen[d[i:i + 400]] > 1 for j in range(i, i + 400)} for d in data]
+    got = repeats.without_repeats(spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")).collect()
+    assert {r.row.doc_id: bytes(r.kept).decode() for r in got} == {
+        n: "".join(c for i, c in enumerate(d) if i not in gone[n]) for n, d in enumerate(data)}
+
+
 def test_a_cut_inside_a_character_removes_all_of_it(spark, texts):
     # U+0100 and U+0140 differ in their first byte only, U+0100 and U+0101 in their last.
     shared = texts[3][:500]
