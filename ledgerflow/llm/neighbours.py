@@ -4,7 +4,8 @@ Vectors are projected to a few dimensions and ordered along several Hilbert curv
 projection and shift of its own. Spark range-partitions each ordering; a query meets the windows
 around it, and the merged results give it good neighbours and so a score that others must beat.
 One ordering also cuts the vectors into blocks with a centre and radius. Only blocks that can
-beat a query's score are searched, so results are exact however the vectors lie.
+beat a query's score are searched, by a bounded number of queries at once, and what they hold is
+ranked together with the neighbours from the windows. Results are exact however the vectors lie.
 """
 
 from __future__ import annotations
@@ -111,14 +112,8 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
         yield held["vec_id"].to_numpy(), np.stack(held["v"])
 
 
-def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors of each query.
-
-    Queries are the vectors whose id is divisible by ``query_every``; all others but itself are
-    candidates. Ties go to the smaller id. Fewer candidates than ``k`` are all returned.
-    """
-    vectors = stored(usable(vectors), "neighbours-vectors")
-
+def window_neighbours(vectors: DataFrame, k: int, query_every: int) -> DataFrame:
+    """``(query_id, vec_id, score)``: the nearest vectors in the windows around each query on every curve."""
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         near: list = []  # the block before, the one whose queries are answered, and the one after
         for block in _with_end(_blocks(batches)):
@@ -133,8 +128,25 @@ def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20) -> DataFrame
     for curve in range(CURVES):
         found = ordered(vectors, curve).mapInPandas(windows, "query_id long, vec_id long, score double")
         met = found if met is None else met.unionByName(found)
+    return met.dropDuplicates(["query_id", "vec_id"])
+
+
+def in_chunks(queries: DataFrame) -> tuple[DataFrame, int]:
+    """``queries`` with the ``chunk`` each belongs to, and how many chunks of about ``BLOCK`` queries there are."""
+    chunks = -(-queries.count() // BLOCK) or 1
+    return queries.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks))), chunks
+
+
+def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors of each query.
+
+    Queries are the vectors whose id is divisible by ``query_every``; all others but itself are
+    candidates. Ties go to the smaller id. Fewer candidates than ``k`` are all returned.
+    """
+    vectors = stored(usable(vectors), "neighbours-vectors")
+    met = stored(window_neighbours(vectors, k, query_every), "neighbours-windows")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-    to_beat = met.distinct().withColumn("place", place).filter(F.col("place") == k).select("query_id", F.col("score").alias("least"))
+    to_beat = met.withColumn("place", place).filter(F.col("place") == k).select("query_id", F.col("score").alias("least"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
@@ -147,26 +159,26 @@ def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20) -> DataFrame
     blocks = stored(ordered(vectors, 0).mapInPandas(cut, shape), "neighbours-blocks")
     queries = vectors.filter(F.col("vec_id") % query_every == 0).join(to_beat, vectors.vec_id == F.col("query_id"), "left") \
                      .select("vec_id", "v", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
-    queries = stored(queries, "neighbours-queries")
+    queries, chunks = in_chunks(stored(queries, "neighbours-queries"))
 
     # The queries against the summary of every block: what a block can reach at most.
     reach = F.aggregate(F.zip_with("v", "centre", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x) \
         + F.col("radius") * F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     open_pairs = queries.crossJoin(blocks.select("block", "centre", "radius")).filter(reach + SLACK >= F.col("least")) \
-                        .select(F.col("block").alias("searched"), "vec_id", "v", "least")
+                        .select(F.col("block").alias("searched"), F.col("chunk").alias("part"), "vec_id", "v", "least")
 
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(asked) and len(block):
             ids = np.asarray(block["ids"][0])
             rows = np.asarray(block["vectors"][0]).reshape(len(ids), -1)
-            for at in range(0, len(asked), BLOCK):
-                part = asked[at:at + BLOCK]
-                found.append(best(part["vec_id"].to_numpy(), np.stack(part["v"]), ids, rows, k, part["least"].to_numpy()))
+            found.append(best(asked["vec_id"].to_numpy(), np.stack(asked["v"]), ids, rows, k, asked["least"].to_numpy()))
         return pd.concat(found[1:] or found)
 
-    found = open_pairs.groupBy("searched").cogroup(blocks.select("block", "ids", "vectors").groupBy("block")).applyInPandas(
-        search, "query_id long, vec_id long, score double")
+    # Each block once per chunk of queries, so that no group grows with the table.
+    dealt = blocks.select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"), "ids", "vectors")
+    found = open_pairs.groupBy("searched", "part").cogroup(dealt.groupBy("block", "chunk")).applyInPandas(
+        search, "query_id long, vec_id long, score double").unionByName(met).dropDuplicates(["query_id", "vec_id"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

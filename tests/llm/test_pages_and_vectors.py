@@ -66,6 +66,20 @@ def test_neighbours_match_brute_force(spark):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got.collect()) == sorted(want)
 
 
+def test_queries_search_a_block_in_bounded_chunks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    queries, chunks = neighbours.in_chunks(spark.range(1000).withColumnRenamed("id", "vec_id"))
+    sizes = [r["count"] for r in queries.groupBy("chunk").count().collect()]
+    assert chunks == 20 and sum(sizes) == 1000 and max(sizes) < 100
+    # Several chunks give what one gives.
+    rng = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=4)]) for i in range(300)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "BLOCK", 4)
+    several = neighbours.nearest(vectors, k=3).collect()
+    monkeypatch.setattr(neighbours, "BLOCK", 1024)
+    assert sorted(several) == sorted(neighbours.nearest(vectors, k=3).collect())
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     side = 1 << 3
     cells = np.array([(a, b) for a in range(side) for b in range(side)])
