@@ -83,23 +83,29 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     key = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
     for width in (1, 2, 4):
         key = key[:-width] << np.uint64(8 * width) | key[width:]
-    order = np.argsort(key[:n])
-    first = np.append(True, key[order[1:]] != key[order[:-1]])
-    slots, width = np.arange(n), 8
-    rank = np.empty(n + 1, np.int64)
-    rank[order], rank[n] = np.maximum.accumulate(np.where(first, slots, 0)), -1
+    order = np.argsort(key[:n]).astype(np.int32)
+    key = key[order]
+    first = np.append(True, key[1:] != key[:-1])
+    del key
+    slots, width = np.arange(n, dtype=np.int32), 8
+    rank = np.empty(n + 1, np.int32)
+    rank[order], rank[n] = np.maximum.accumulate(np.where(first, slots, np.int32(0))), -1
     while True:
         tied = ~(first & np.append(first[1:], True))
         slots = slots[tied]
         if not len(slots):
             return order
         at = order[slots]
-        pair = rank[at] << 32 | rank[np.minimum(at + width, n)] + 1
+        pair = rank[at].astype(np.int64)
+        pair <<= 32
+        pair |= rank[np.minimum(at + width, n)] + 1
         by = np.argsort(pair)
         at, pair = at[by], pair[by]
+        del by
         order[slots] = at
         first = np.append(True, pair[1:] != pair[:-1])
-        rank[at] = np.maximum.accumulate(np.where(first, slots, 0))
+        del pair
+        rank[at] = np.maximum.accumulate(np.where(first, slots, np.int32(0)))
         width *= 2
 
 
@@ -123,10 +129,10 @@ def match_lengths(text: np.ndarray, order: np.ndarray) -> np.ndarray:
         length[live] += same
         live = live[(same == 8) & (length[live] < room[live])]
     length = np.minimum(length, room)
-    along = np.full(len(text), -1, np.int64)
+    along = np.full(len(text), -1, np.int32)
     along[a] = length + a
     along[order[0]] = order[0]
-    lengths = np.maximum.accumulate(along) - np.arange(len(text))
+    lengths = np.maximum.accumulate(along) - np.arange(len(text), dtype=np.int32)
     return np.maximum(lengths, 0)[order]
 
 
