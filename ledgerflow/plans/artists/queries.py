@@ -18,7 +18,7 @@ from ...operators.cleaning import drop_duplicates, drop_missing
 from ...operators.profile import LoadReport, observed
 from ...session import run_folder
 from ...sources.files import read_table
-from ...sources.paged_api import land_pages, page_requests, replay_pages
+from ...sources.paged_api import Fetch, crawl, land_pages, page_requests, replay_pages
 from ...tables.catalog import Warehouse
 from ...tables.spec import TableSpec
 
@@ -101,6 +101,15 @@ def scan_paged_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_pages(spark, replay_pages(requests, recorded), landing)
 
 
+def crawl_artists(searches: DataFrame, fetch: Fetch, landing: str, pause: float = 1.0) -> DataFrame:
+    """Fetch the pages ``(search_term, market, page_offset)`` that have no usable answer yet.
+
+    Throttled and failed pages are asked for again, at most four times over all runs. Every
+    answer lands as it arrives, so a stopped crawl goes on where it was. One row per page.
+    """
+    return crawl(searches, fetch, landing, pause)
+
+
 def etl_artist_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetched pages once, then parse, flatten, clean and replace the artist table."""
     folder = run_folder(spark, "artists")

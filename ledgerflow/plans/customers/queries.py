@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ...functions.missing import MISSING_TOKENS, normalize_missing as null_tokens
 from ...operators.cleaning import drop_columns, drop_duplicates, drop_missing
+from ...operators.ordered import previous_value, running_total
 from ...operators.profile import LoadReport, observed
 from ...operators.rules import max_length_rule, quote
 from ...sources.files import CSV_DIALECT, read_table
@@ -105,6 +106,49 @@ def customer_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
                    .filter(F.col("n_rows") >= 2))
 
 
+# ------------------------------------------------------------------------------ history
+DETAILS = [f.name for f in CUSTOMER_TARGET_SCHEMA.fields if f.name != "customer_id"]
+HISTORY_SPEC = TableSpec("customer_history", T.StructType([
+    CUSTOMER_SOURCE_SCHEMA["customer_id"], T.StructField("version", T.IntegerType()), T.StructField("first_key", T.LongType()),
+    T.StructField("last_key", T.LongType()), T.StructField("is_current", T.BooleanType()),
+    *[CUSTOMER_SOURCE_SCHEMA[name] for name in DETAILS]]), key=("customer_id", "version"))
+
+
+def customer_versions(states: DataFrame) -> DataFrame:
+    """Versions of each customer from its states in ``customer_key`` order.
+
+    Neighbouring states with equal details are one version; details that return make a new one.
+    """
+    group, order = ["customer_id"], ["customer_key", *DETAILS]
+    compared = previous_value(states, group, order, F.struct(*DETAILS), "before")
+    changed = compared.withColumn("changed", (~F.struct(*DETAILS).eqNullSafe(F.col("before"))).cast("int")).drop("before")
+    numbered = running_total(changed, group, order, "changed", "earlier").withColumn(
+        "version", (F.col("earlier") + F.col("changed")).cast("int"))
+    versions = numbered.groupBy("customer_id", "version", *DETAILS).agg(
+        F.min("customer_key").alias("first_key"), F.max("customer_key").alias("last_key"))
+    latest = versions.groupBy("customer_id").agg(F.max("version").alias("latest"))
+    return versions.join(latest, "customer_id").withColumn("is_current", F.col("version") == F.col("latest"))
+
+
+def load_history(wh: Warehouse, extract: DataFrame) -> DataFrame:
+    """Merge an extract into the history table; loading the same extract again adds no version.
+
+    A kept version stands for its states by its first and last one, so new states find their
+    place among them, late ones too.
+    """
+    complete = drop_missing(null_tokens(extract).select("customer_id", "customer_key", *DETAILS))
+    if wh.exists(HISTORY_SPEC.name):
+        kept = wh.table(HISTORY_SPEC.name).withColumn("customer_key", F.explode(F.array("first_key", "last_key")))
+        complete = complete.unionByName(kept.select(complete.columns))
+    return wh.replace(HISTORY_SPEC, customer_versions(complete.distinct()), validate=False)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's details, the latest marked as current."""
+    wh = Warehouse(spark, f"customers_{uuid.uuid4().hex[:10]}")
+    return load_history(wh, read_table(spark, data_dir, "customer_detail")).drop("last_key")
+
+
 # --------------------------------------------------------------------- CSV inference
 INFERABLE = ("int", "bigint", "double", "boolean", "date", "timestamp_ntz")
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ...functions.formats import fitting_formats, parse_by_format
 from ...functions.missing import normalize_missing
 from ...functions.numeric import float32_as_shortest_double
 from ...operators.cleaning import drop_duplicates, drop_missing, rename_columns
+from ...operators.mutations import assign_serial
 from ...operators.profile import LoadReport, observed
 from ...operators.relational import top_k_per_group
 from ...sources.files import read_csv_latin1, read_table
@@ -124,3 +126,116 @@ def retail_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.sum(F.col("Quantity").cast("double") * F.col("UnitPrice")).alias("revenue"),
                       F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
                       F.count(F.when(F.col("OrderID").startswith("C"), 1)).alias("cancelled_lines")))
+
+
+def retail_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines and of units (without sign) that were cancelled, per country."""
+    units, cancelled = F.abs("Quantity"), F.col("OrderID").startswith("C")
+    sums = cleaned_retail(spark, data_dir).groupBy("Country").agg(
+        F.count("*").alias("lines"), F.count_if(cancelled).alias("cancelled_lines"), F.sum(units).alias("units"),
+        F.coalesce(F.sum(F.when(cancelled, units)), F.lit(0)).alias("cancelled_units"))
+    return sums.select("Country", "lines", "cancelled_lines", (F.col("cancelled_lines") / F.col("lines")).alias("line_share"),
+                       "units", "cancelled_units", F.try_divide("cancelled_units", "units").alias("unit_share"))
+
+
+# ------------------------------------------------------------------------------- baskets
+def basket_pairs(lines: DataFrame, percent: float = 1) -> DataFrame:
+    """Products found together in at least ``percent`` of all orders, and how much more often than by chance.
+
+    A product of a frequent pair is frequent itself, so rare products leave before pairs are
+    made. At most ``100 * b / percent`` products stay, where ``b`` is the mean number of products
+    in an order; pairs are counted where they arise and only counts are shuffled.
+    """
+    items = lines.filter(~F.col("OrderID").startswith("C")).select("OrderID", "ProductID").distinct()
+    orders = items.agg(F.count_distinct("OrderID")).first()[0]
+    frequent = items.groupBy("ProductID").agg(F.count("*").alias("orders")).filter(100 * F.col("orders") >= percent * orders)
+    baskets = items.join(frequent.select("ProductID"), "ProductID").groupBy("OrderID").agg(
+        F.sort_array(F.collect_list("ProductID")).alias("products"))
+    pairs = F.transform("products", lambda a, i: F.transform(
+        F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
+    both = baskets.select(F.inline(F.flatten(pairs))).groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders_both")).filter(100 * F.col("orders_both") >= percent * orders)
+    for side in "ab":
+        both = both.join(frequent.select(F.col("ProductID").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                         f"product_{side}")
+    lift = F.col("orders_both").cast("double") * orders / (F.col("orders_a") * F.col("orders_b"))
+    return both.select("product_a", "product_b", "orders_a", "orders_b", "orders_both", lift.alias("lift"))
+
+
+def retail_basket_pairs(spark: SparkSession, data_dir: str, percent: float = 1) -> DataFrame:
+    """Pairs of products that are often in one order, cancellations left out."""
+    return basket_pairs(cleaned_retail(spark, data_dir), percent)
+
+
+# --------------------------------------------------------------------------- star schema
+PRODUCT_SPEC = TableSpec("dim_product", T.StructType([
+    T.StructField("product_key", T.LongType()), RETAIL_SCHEMA["ProductID"], T.StructField("product_name", T.StringType())]),
+    key=("ProductID",), serial="product_key")
+CUSTOMER_SPEC = TableSpec("dim_customer", T.StructType([
+    T.StructField("customer_key", T.LongType()), RETAIL_SCHEMA["CustomerID"], RETAIL_SCHEMA["Country"]]),
+    key=("CustomerID", "Country"), serial="customer_key")
+SALES_SPEC = TableSpec("fact_sales", T.StructType([
+    RETAIL_SCHEMA["OrderID"], RETAIL_SCHEMA["OrderDate"], T.StructField("product_key", T.LongType()),
+    T.StructField("customer_key", T.LongType()), RETAIL_SCHEMA["Quantity"], RETAIL_SCHEMA["UnitPrice"]]))
+
+
+def load_dimension(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Merge ``rows``, one per natural key, into a dimension table.
+
+    Known natural keys keep their serial key and take the new values; new ones get keys above
+    every key ever given.
+    """
+    keys = list(spec.key)
+    if not wh.exists(spec.name):
+        wh.create_table(spec)
+    known = wh.table(spec.name)
+    added = assign_serial(rows.join(known, keys, "left_anti"), keys, wh.high_water(spec.name), spec.serial)
+    values = [c for c in rows.columns if c not in keys]
+    renewed = rows.select(*keys, *[F.col(c).alias(f"_{c}") for c in values])
+    kept = known.join(renewed, keys, "left").select(
+        spec.serial, *keys, *[F.coalesce(f"_{c}", c).alias(c) for c in values])
+    return wh.publish(spec.name, kept.unionByName(added))
+
+
+def product_names(lines: DataFrame) -> DataFrame:
+    """Each product with the description on most of its lines; ties go to the smallest text."""
+    counts = lines.groupBy("ProductID", "Description").agg(F.count("*").alias("n"))
+    return counts.groupBy("ProductID").agg(F.min(F.struct(-F.col("n"), "Description"))["Description"].alias("product_name"))
+
+
+def load_star(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Load cleaned lines as facts with product and customer dimensions; return the facts with both.
+
+    The facts are replaced by the given lines, the dimensions only grow.
+    """
+    products = load_dimension(wh, PRODUCT_SPEC, product_names(lines))
+    customers = load_dimension(wh, CUSTOMER_SPEC, lines.select("CustomerID", "Country").distinct())
+    facts = wh.replace(SALES_SPEC, lines.join(products, "ProductID").join(customers, ["CustomerID", "Country"]), validate=False)
+    return facts.join(products, "product_key").join(customers, "customer_key").select(
+        "OrderID", "OrderDate", "product_key", "ProductID", "product_name", "customer_key", "CustomerID", "Country",
+        "Quantity", "UnitPrice")
+
+
+def retail_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned retail lines in a star schema, read back through its three tables."""
+    wh = Warehouse(spark, f"retail_{uuid.uuid4().hex[:10]}")
+    cleaned = wh.replace(TableSpec("online_retail", RETAIL_SCHEMA), cleaned_retail(spark, data_dir), validate=False)
+    return load_star(wh, cleaned)
+
+
+# --------------------------------------------------------------------------- mixed dates
+DATE_FORMATS = [ORDER_DATE_PATTERN, "d/M/yyyy H:mm"]
+
+
+def load_mixed_dates(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Read the order dates of each country in the one format that all its dates fit.
+
+    Countries whose dates fit both formats or none are undecided: their lines have no format and
+    no date, and are also written to ``quarantine_path``.
+    """
+    formats = lines.groupBy(F.col("Country").alias("_country")).agg(fitting_formats(F.col("InvoiceDate"), DATE_FORMATS).alias("_fit"))
+    judged = lines.join(formats, F.col("Country").eqNullSafe(F.col("_country"))).withColumn(
+        "date_format", F.when(F.size("_fit") == 1, F.col("_fit")[0]))
+    judged.filter("date_format is null").select(*lines.columns).write.parquet(quarantine_path)
+    return judged.select("InvoiceNo", "StockCode", "Country", "InvoiceDate", "date_format",
+                         parse_by_format(F.col("InvoiceDate"), F.col("date_format"), DATE_FORMATS).alias("OrderDate"))

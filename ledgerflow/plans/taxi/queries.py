@@ -250,6 +250,72 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                    .select("PULocationID", "trips", F.col("q")[0].alias("fare_p50"), F.col("q")[1].alias("fare_p90")))
 
 
+def taxi_trip_duration_outliers(spark: SparkSession, data_dir: str, max_hours: float = 24, max_speed: float = 100) -> DataFrame:
+    """Raw trips with an implausible duration or speed (distance an hour), per pick-up date and vendor.
+
+    A duration is implausible if it isn't positive or above ``max_hours``. Trips without a
+    positive duration or a known distance have no speed.
+    """
+    seconds = seconds_between(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    distance = F.nanvl("trip_distance", F.lit(None).cast("double"))
+    bad_duration = (seconds <= 0) | (seconds > max_hours * 3600)
+    bad_speed = F.coalesce((seconds > 0) & (distance * 3600 > max_speed * seconds), F.lit(False))
+    judged = raw_trips(spark, data_dir).select(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "VendorID",
+                                               bad_duration.alias("slow"), bad_speed.alias("fast"))
+    return judged.filter("slow or fast").groupBy("pickup_date", "VendorID").agg(
+        F.count_if("slow").alias("bad_duration"), F.count_if("fast").alias("bad_speed"), F.count("*").alias("outliers"))
+
+
+def demand_grid(trips: DataFrame, zones: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Pick-ups per zone and hour from ``first`` to ``last``, hours without trips included."""
+    start, end = (F.lit(f"{day} {time}").cast("timestamp_ntz") for day, time in ((first, "00:00:00"), (last, "23:00:00")))
+    hours = zones.withColumn("pickup_hour", F.explode(F.sequence(start, end, F.expr("interval 1 hour"))))
+    hour = F.expr("cast(to_date(tpep_pickup_datetime) as timestamp_ntz) + make_dt_interval(0, hour(tpep_pickup_datetime))")
+    counts = trips.groupBy("PULocationID", hour.alias("pickup_hour")).agg(F.count("*").alias("trips"))
+    return hours.join(counts, ["PULocationID", "pickup_hour"], "left").fillna(0, ["trips"])
+
+
+def demand_forecast(trips: DataFrame, train_from: dt.date, train_to: dt.date, test_from: dt.date, test_to: dt.date,
+                    model_path: str) -> DataFrame:
+    """Forecast pick-ups per zone and hour with a Poisson regression on the training days.
+
+    A zone's mean sets the level; the model learns how hours of the day and weekends differ from
+    it, from all zones together. The model is saved to ``model_path``. Without trips in the training
+    days there are no zones, no model and no rows.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    day = F.to_date("tpep_pickup_datetime")
+    training = trips.filter(day.between(F.lit(train_from), F.lit(train_to)))
+    hours = 24 * ((train_to - train_from).days + 1)
+    zones = training.groupBy("PULocationID").agg(F.log(F.count("*") / hours).alias("level"))
+
+    def grid(first: dt.date, last: dt.date) -> DataFrame:
+        rows = demand_grid(trips.filter(day.between(F.lit(first), F.lit(last))), zones, first, last)
+        return rows.withColumn("hour", F.hour("pickup_hour")).withColumn("weekend", F.weekday("pickup_hour").isin(5, 6).cast("int"))
+
+    target = grid(test_from, test_to)
+    if zones.isEmpty():
+        return target.select("pickup_hour", "PULocationID", "trips", F.lit(0.0).alias("forecast"))
+    model = Pipeline(stages=[
+        OneHotEncoder(inputCols=["hour"], outputCols=["hours"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["hours", "weekend"], outputCol="features"),
+        GeneralizedLinearRegression(family="poisson", link="log", offsetCol="level", labelCol="trips", predictionCol="forecast",
+                                    regParam=1e-4)]).fit(grid(train_from, train_to))
+    model.write().save(model_path)
+    return model.transform(target).select("pickup_hour", "PULocationID", "trips", "forecast")
+
+
+def taxi_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick-ups per zone and hour of 25-31 March 2026, forecast from 1-24 March."""
+    folder = run_folder(spark, "demand_model")
+    clean_trips(raw_trips(spark, data_dir)).select("PULocationID", "tpep_pickup_datetime").write.parquet(f"{folder}/trips")
+    return demand_forecast(spark.read.parquet(f"{folder}/trips"), dt.date(2026, 3, 1), dt.date(2026, 3, 24), dt.date(2026, 3, 25),
+                           dt.date(2026, 3, 31), f"{folder}/model")
+
+
 TIP_FEATURES = ["fare_amount", "trip_distance", "extra", "mta_tax", "tolls_amount", "improvement_surcharge",
                 "congestion_surcharge", "Airport_fee", "passenger_count", "RatecodeID", "VendorID"]
 

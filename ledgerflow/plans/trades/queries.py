@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ...functions.numeric import price_per_share as per_share
 from ...functions.numeric import to_float32
 from ...operators import mutations, transfers
+from ...operators.ordered import overlaps, running_total
 from ...operators.relational import rows_at_max
 from ...operators.rules import (check_rule, key_conflicts, length_violations, null_violations, orphan_keys,
                                 predicate_violations)
@@ -161,6 +162,31 @@ def trade_activity_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
                     "traded_value"))
 
 
+def match_lots(trades: DataFrame) -> DataFrame:
+    """Match sold shares to bought ones, first in, first out, per ticker: one row per pair of trades.
+
+    The n-th share sold meets the n-th share bought. A trade covers the share numbers that
+    follow those of earlier trades of its kind, so matches are overlaps of number ranges.
+    """
+    legs = trades.filter(F.col("tradeType").isin("BUY", "SELL")).withColumn("size", F.col("quantity").cast("long"))
+    numbered = running_total(legs, ["tickerSymbol", "tradeType"], ["transaction_id"], "size", "start")
+    sides = {kind: numbered.filter(F.col("tradeType") == kind).withColumnRenamed("transaction_id", name)
+             for kind, name in (("BUY", "buy_id"), ("SELL", "sell_id"))}
+    matched = overlaps(sides["BUY"], sides["SELL"], "tickerSymbol", "buy_id", "sell_id").withColumnRenamed("shared", "shares")
+    for kind, name, value in (("BUY", "buy_id", "cost"), ("SELL", "sell_id", "proceeds")):
+        prices = sides[kind].select(name, (F.col("price").cast("double") / F.col("quantity")).alias("each"))
+        matched = matched.join(prices, name).withColumn(value, F.col("shares") * F.col("each")).drop("each")
+    return matched.select("tickerSymbol", "buy_id", "sell_id", "shares", "cost", "proceeds")
+
+
+def trade_lot_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and proceeds of the shares sold of each company, matched to the earliest shares bought."""
+    folder = run_folder(spark, "trade_lots")
+    # Numbering, matching and pricing all start from the valid trades, so they are judged once.
+    _valid(spark, data_dir).write.parquet(folder)
+    return match_lots(spark.read.parquet(folder))
+
+
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """``UNION`` of the BUY, SELL, 'B' and SELL branches: distinct rows with those exact types.
 
@@ -290,6 +316,31 @@ def update_returning(spark: SparkSession, data_dir: str, factor: float = 1.10, t
     return returned
 
 
+def busiest_ticker(trades: DataFrame, trade_type: str, above: int) -> str | None:
+    """Of the tickers whose trades of this type are all priced above ``above``, that with the most."""
+    sums = trades.filter(F.col("tradeType") == trade_type).groupBy("tickerSymbol").agg(
+        F.min("price").alias("lowest"), F.count("*").alias("trades"))
+    first = sums.filter(F.col("lowest") > above).orderBy(F.col("trades").desc(), "tickerSymbol").first()
+    return first and first["tickerSymbol"]
+
+
+def update_constant_returning(spark: SparkSession, data_dir: str, ticker: str | None = None, trade_type: str = "BUY",
+                              quantity: int = 500) -> DataFrame:
+    """Set the quantity of all trades of one ticker and type; return the matched rows whole.
+
+    Without a ticker, the busiest one that may take the quantity is chosen (a price must
+    exceed the quantity). A snapshot that breaks the rules raises, and nothing changes.
+    """
+    wh = load_trades(spark, data_dir, with_quarantine=False)
+    current = wh.table("stocktrade")
+    ticker = ticker or busiest_ticker(current, trade_type, quantity)
+    new, returned = mutations.update_returning(
+        current, (F.col("tickerSymbol") == F.lit(ticker)) & (F.col("tradeType") == F.lit(trade_type)),
+        {"quantity": F.lit(quantity)}, [F.col(c) for c in TRADE_COLUMNS])
+    wh.publish("stocktrade", new, changed=["quantity"])
+    return returned
+
+
 def delete_where(spark: SparkSession, data_dir: str, threshold: int = 5000) -> DataFrame:
     """Remove valid trades with quantity above ``threshold`` and publish the rest."""
     wh = load_trades(spark, data_dir, with_quarantine=False)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...session import run_folder, table_path
 from ...sources.files import read_table
 from ...streaming import weblogs as stream
 
@@ -63,3 +64,58 @@ def approx_top_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(F.col("hits").desc(), F.col("path"))).cast("int").alias("rank"),
                       "path", "hits")
+
+
+# ------------------------------------------------------------------------------- streams
+def record_log(spark: SparkSession, data_dir: str) -> tuple[stream.WebLogStream, str]:
+    """A fresh set of stream outputs, and the record table that the stream reads."""
+    return stream.WebLogStream(spark, run_folder(spark, "weblog_stream")), table_path(data_dir, "web_log_records")
+
+
+def stream_ingest_raw(spark: SparkSession, data_dir: str, records_per_batch: int = stream.RECORDS_PER_BATCH) -> DataFrame:
+    """Every record landed unchanged, exactly once, a bounded number of records per batch."""
+    out, records = record_log(spark, data_dir)
+    out.land(records, records_per_batch=records_per_batch)
+    return out.raw()
+
+
+def stream_delivery_batches(spark: SparkSession, data_dir: str, size: int = stream.DELIVERY_RECORDS,
+                            seconds: int = stream.DELIVERY_SECONDS) -> DataFrame:
+    """The log of deliveries of at most ``size`` records or ``seconds`` each."""
+    out, records = record_log(spark, data_dir)
+    out.deliver(records, size, seconds)
+    return out.delivery_log()
+
+
+def stream_hits_per_path_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and bytes per path and status over the stream's on-time first arrivals."""
+    out, records = record_log(spark, data_dir)
+    hits = out.run(records, records_per_batch=stream.RECORDS_PER_BATCH).hits()
+    return hits.groupBy("path", "status").agg(F.count("*").alias("hits"), F.sum("bytes").alias("bytes"))
+
+
+# -------------------------------------------------------------------------------- funnel
+FUNNEL = [("viewed", "path LIKE '/products/%'"), ("carted", "path = '/cart'"), ("checked_out", "path = '/checkout'")]
+
+
+def checkout_funnel(hits: DataFrame) -> DataFrame:
+    """Per day, the sessions that reach each step at or after their first hit of the step before.
+
+    ``hits`` are those of :func:`ledgerflow.streaming.weblogs.session_hits`. Each step keeps one
+    time per session, so a session of very many hits is never ordered in one task.
+    """
+    session = ["user_id", "session"]
+    reached = hits.groupBy(*session).agg(F.to_date(F.min("event_time")).alias("day"))
+    before = hits.groupBy(*session).agg(F.min("event_time").alias("since"))
+    for name, is_step in FUNNEL:
+        before = hits.filter(is_step).join(before, session).filter(F.col("event_time") >= F.col("since")).groupBy(*session).agg(
+            F.min("event_time").alias("since"))
+        reached = reached.join(before.withColumnRenamed("since", name), session, "left")
+    return reached.groupBy("day").agg(F.count("*").alias("sessions"), *[F.count(name).alias(name) for name, _ in FUNNEL])
+
+
+def web_checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitor sessions go on from a product page to the cart and the checkout, per day."""
+    folder = run_folder(spark, "session_hits")
+    stream.session_hits(on_time_hits(read_table(spark, data_dir, "web_log_records"))).write.parquet(folder)
+    return checkout_funnel(spark.read.parquet(folder))

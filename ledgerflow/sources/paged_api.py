@@ -1,27 +1,36 @@
-"""A paged search API as a Spark source: one request per page, fetched in parallel tasks.
+"""A paged search API as a Spark source: one partition, and so one task, per page.
 
-Requests are rows (search term, market, offset, page size), so Spark spreads them over
-tasks; each task calls the injected ``fetch`` function for its rows, retrying throttled or
-failed calls with back-off, and yields the raw response. Responses are landed once as a
-table before anything parses them, so a rerun of the parsing never calls the API again.
+A task asks for its page until an answer is usable or its tries are used up. Every answer is
+landed as a small file of its own as soon as it arrives. A later run counts the landed answers
+and asks only for pages that still need one, so a stop at any point costs no request.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from ..session import run_folder
 
 PAGE_SIZE = 50
 LAST_OFFSET = 900  # offsets 0, 50, ..., 900: 19 pages, at most 950 items per search
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+MAX_TRIES = 4  # one try and three retries
 
-PAGE_SCHEMA = ("search_term string, market string, page_offset int, fetched_at timestamp_ntz, "
-               "http_status int, body string")
+PAGE = ["search_term", "market", "page_offset"]
+ANSWER_SCHEMA = "search_term string, market string, page_offset int, try int, usable boolean, http_status int, body string"
+ANSWER = pa.schema([("search_term", pa.string()), ("market", pa.string()), ("page_offset", pa.int32()), ("try", pa.int32()),
+                    ("usable", pa.bool_()), ("http_status", pa.int32()), ("body", pa.string())])
 
+# (search term, market, offset, tries before this one) -> (HTTP status, body)
 Fetch = Callable[[str, str, int, int], tuple[int, str]]
 
 
@@ -33,31 +42,97 @@ def page_requests(searches: DataFrame, page_size: int = PAGE_SIZE, last_offset:
                             F.lit(page_size).alias("page_limit")))
 
 
-def fetch_pages(requests: DataFrame, fetch: Fetch, max_attempts: int = 3, backoff_seconds: float = 1.0,
-                max_concurrency: int | None = None) -> DataFrame:
-    """Call ``fetch(search_term, market, offset, limit) -> (status, body)`` for every request.
+def is_usable(status: int, body: str | None) -> bool:
+    """A page can be used if the API answered 200 with valid JSON."""
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is no JSON")
+
+    try:
+        json.loads(body or "", parse_constant=refuse)
+    except ValueError:
+        return False
+    return status == 200
+
 
-    Runs on executors through ``mapInPandas``; ``max_concurrency`` caps how many tasks call
-    the API at once. A throttled or failed call is retried; the last response is kept
-    either way, so errors are landed and judged later rather than silently dropped.
+def paged_api(fetch: Fetch, pause: float = 1.0, max_tries: int = MAX_TRIES) -> type[DataSource]:
+    """The source ``paged_api`` over ``fetch``, which runs in the tasks.
+
+    Options: ``requests``, Parquet files with a page to ask for and its earlier ``tries`` per row,
+    and ``path``, the folder where answers land. The pause before a retry doubles with each try.
+    """
+    class PageReader(DataSourceReader):
+        def __init__(self, options: dict):
+            self.requests, self.landing = options["requests"], options["path"]
+
+        def partitions(self) -> list[InputPartition]:
+            files, folder = pyarrow.fs.FileSystem.from_uri(self.requests)
+            return [InputPartition(tuple(row.values())) for row in pq.read_table(folder, filesystem=files).to_pylist()]
+
+        def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+            if partition is None:  # no pages
+                return
+            *page, tries = partition.value
+            files, folder = pyarrow.fs.FileSystem.from_uri(self.landing)
+            files.create_dir(folder)
+            name = hashlib.sha1(json.dumps(page).encode()).hexdigest()
+            while tries < max_tries:
+                path = f"{folder}/{name}-{tries}.parquet"
+                if files.get_file_info(path).is_file:  # this task ran before: its answers are there
+                    answer = pq.read_table(path, filesystem=files).to_pylist()[0]
+                else:
+                    if tries:
+                        time.sleep(pause * 2 ** (tries - 1))
+                    status, body = fetch(*page, tries)
+                    answer = dict(zip(ANSWER.names, (*page, tries + 1, is_usable(status, body), status, body)))
+                    # Readers skip names that start with an underscore, so they see whole files only.
+                    pq.write_table(pa.Table.from_pylist([answer], ANSWER), f"{folder}/_{name}", filesystem=files)
+                    files.move(f"{folder}/_{name}", path)
+                yield tuple(answer.values())
+                if answer["usable"]:
+                    return
+                tries += 1
+
+    class PagedApi(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "paged_api"
+
+        def schema(self) -> str:
+            return ANSWER_SCHEMA
+
+        def reader(self, schema) -> DataSourceReader:
+            return PageReader(self.options)
+
+    return PagedApi
+
+
+def landed_answers(spark: SparkSession, landing: str) -> DataFrame:
+    """Every answer that has arrived; none before the first one has."""
+    files, folder = pyarrow.fs.FileSystem.from_uri(landing)
+    found = files.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+    return spark.read.schema(ANSWER_SCHEMA).parquet(landing) if found else spark.createDataFrame([], ANSWER_SCHEMA)
+
+
+def page_states(answers: DataFrame) -> DataFrame:
+    """One row per page: how many answers it got, and the last one."""
+    last = F.max_by(F.struct("usable", "http_status", "body"), "try").alias("last")
+    return answers.groupBy(*PAGE).agg(F.count("*").cast("int").alias("tries"), last).select(*PAGE, "tries", "last.*")
+
+
+def crawl(requests: DataFrame, fetch: Fetch, landing: str, pause: float = 1.0, max_tries: int = MAX_TRIES) -> DataFrame:
+    """Fetch the pages of ``requests`` that still need an answer; return the state of all landed pages.
+
+    A page is asked for at most ``max_tries`` times over all runs with the same ``landing``.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for term, market, offset, limit in zip(pdf["search_term"], pdf["market"], pdf["page_offset"],
-                                                   pdf["page_limit"]):
-                status, body = None, None
-                for attempt in range(max_attempts):
-                    status, body = fetch(term, market, int(offset), int(limit))
-                    if status not in RETRY_STATUSES:
-                        break
-                    time.sleep(backoff_seconds * (2 ** attempt))
-                out.append((term, market, int(offset), pd.Timestamp.utcnow().tz_localize(None), status, body))
-            yield pd.DataFrame(out, columns=["search_term", "market", "page_offset", "fetched_at", "http_status",
-                                             "body"])
-
-    reqs = requests.repartition(max_concurrency) if max_concurrency else requests
-    return reqs.mapInPandas(run, PAGE_SCHEMA)
+    spark = requests.sparkSession
+    done = page_states(landed_answers(spark, landing)).select(*PAGE, "tries", "usable")
+    open_pages = (requests.select(*PAGE).distinct().join(done, PAGE, "left").fillna({"tries": 0, "usable": False})
+                          .filter(~F.col("usable") & (F.col("tries") < max_tries)).select(*PAGE, "tries"))
+    pending = run_folder(spark, "api-requests")
+    open_pages.write.parquet(pending)
+    spark.dataSource.register(paged_api(fetch, pause, max_tries))
+    spark.read.format("paged_api").option("requests", pending).load(landing).write.format("noop").mode("overwrite").save()
+    return page_states(landed_answers(spark, landing))
 
 
 def replay_pages(requests: DataFrame, recorded: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 import pytest
 
 from ledgerflow.plans.artists import queries as q
 from ledgerflow.plans.sql import load_sql
-from ledgerflow.sources.paged_api import fetch_pages, page_requests
+from ledgerflow.sources.paged_api import crawl, page_requests
 
 from .compare import assert_matches_sql
 
@@ -27,22 +28,30 @@ def test_landing_has_one_page_per_request(spark, medium_dir):
     assert landed.select("search_term", "market", "page_offset").distinct().count() == landed.count()
 
 
-def test_fetch_calls_api_per_page_and_retries(spark):
-    calls = []
-
-    def fake_api(term, market, offset, limit):
-        # A made-up API: throttles the first call for offset 50, then answers.
-        calls.append(offset)
-        if offset == 50 and calls.count(50) == 1:
-            return 429, json.dumps({"error": "slow down"})
-        items = [] if offset >= 100 else [{"id": f"{term}{offset}", "name": "A", "genres": ["pop"],
-                                            "followers": {"total": 1}, "popularity": 2, "type": "artist",
-                                            "external_urls": {"spotify": "u"}}]
-        return 200, json.dumps({"artists": {"items": items}})
-
-    searches = spark.createDataFrame([("abc", "ES")], "search_term string, market string")
-    pages = fetch_pages(page_requests(searches), fake_api, backoff_seconds=0.0, max_concurrency=1).collect()
-    assert len(pages) == 19 and all(p["http_status"] == 200 for p in pages)
+def test_crawl_retries_and_never_asks_for_landed_pages_again(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def fake_api(term, market, offset, tries):
+        # A made-up API: throttles the first try for offset 50, never answers offset 100 properly.
+        (calls / f"{term}-{offset}-{tries}-{uuid.uuid4().hex}").touch()
+        if offset == 100:
+            return 200, "cut off {"
+        return (429, "") if offset == 50 and not tries else (200, json.dumps({"term": term}))
+
+    def run(*terms):
+        searches = spark.createDataFrame([(t, "ES") for t in terms], "search_term string, market string")
+        states = crawl(page_requests(searches, last_offset=150), fake_api, f"{tmp_path}/landed", pause=0).collect()
+        return {(r.search_term, r.page_offset): (r.tries, r.usable, r.http_status) for r in states}
+
+    first = {("abc", 0): (1, True, 200), ("abc", 50): (2, True, 200), ("abc", 100): (4, False, 200), ("abc", 150): (1, True, 200)}
+    assert run("abc") == first
+    assert run("abc") == first and len(list(calls.iterdir())) == 8
+    assert run("abc", "xyz").items() >= first.items() and len(list(calls.iterdir())) == 16
+    # An answer that was lost before the page was usable is asked for again, and no other one.
+    next(f for f in (tmp_path / "landed").glob("*-1.parquet") if "abc" in f.read_bytes().decode("latin-1")
+         and spark.read.parquet(str(f)).first().page_offset == 50).unlink()
+    assert run("abc", "xyz").items() >= first.items() and len(list(calls.iterdir())) == 17
 
 
 def test_no_genres_is_dropped_and_repeats_merge(spark):

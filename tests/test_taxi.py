@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,31 @@ def test_interrupted_load_is_not_repeated(spark, scratch):
     with pytest.raises(InterruptedLoad):
         copy_into(spark, wh.fqn("whole"), stage, FileFormat(), history)
     assert wh.table("whole").count() == 0
+
+
+def test_duration_outliers_match_their_sql_definition(spark, medium_dir):
+    assert_matches_sql(q.taxi_trip_duration_outliers(spark, medium_dir), medium_dir, load_sql("ledgerflow.plans.taxi", "taxi_trip_duration_outliers"))
+
+
+def test_demand_forecast_beats_the_mean_and_uses_no_later_trip(spark, tmp_path):
+    import random
+    # Made-up trips: two zones, busy in the afternoon; the week to forecast is known only to the count.
+    rng, rows = random.Random(4), []
+    for day in range(12):
+        for zone, scale in ((1, 6), (2, 2)):
+            for hour in range(24):
+                rows += [(zone, dt.datetime(2026, 3, 1 + day, hour, 30))] * round(scale * (3 if 12 <= hour < 18 else 0.5) * rng.uniform(0.7, 1.3))
+    rows.append((3, dt.datetime(2026, 3, 12, 5)))
+    trips = spark.createDataFrame(rows, "PULocationID int, tpep_pickup_datetime timestamp_ntz")
+    days = [dt.date(2026, 3, d) for d in (1, 10, 11, 12)]
+
+    def forecast(known, name):
+        return {(r.PULocationID, r.pickup_hour): r for r in q.demand_forecast(known, *days, f"{tmp_path}/{name}").collect()}
+
+    got = forecast(trips, "a")
+    assert len(got) == 2 * 48 and all(r.forecast >= 0 for r in got.values())
+    assert sum(r.trips for r in got.values()) == sum(zone < 3 and t.day in (11, 12) for zone, t in rows)
+    mean = {zone: sum(z == zone and t.day <= 10 for z, t in rows) / 240 for zone in (1, 2)}
+    assert sum((r.forecast - r.trips) ** 2 for r in got.values()) < 0.5 * sum((mean[z] - r.trips) ** 2 for (z, _), r in got.items())
+    blind = forecast(trips.filter("tpep_pickup_datetime < '2026-03-11'"), "b")
+    assert all(abs(r.forecast - got[key].forecast) < 1e-6 and r.trips == 0 for key, r in blind.items())
