@@ -16,7 +16,7 @@ without comparing all pairs:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,33 +29,17 @@ from ledgerflow.operators.components import connected_components
 
 PERCENT = 80
 WORDS = 5
-CACHE_WORDS = 1_000_000
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                               0x85EBCA77C2B2AE63)]
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """One cache per Python worker, kept from task to task."""
-    return WordHashes()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles, A-Z in lower case. A text of fewer
     words is one shingle; without words there is none."""
-    hashes = word_hashes()
-    if len(hashes) > CACHE_WORDS:
-        hashes.clear()
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(WORDS, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
@@ -131,19 +115,25 @@ def shared_counts(docs: DataFrame) -> DataFrame:
             yield _batch(schema, marks, [None] * len(marks), np.ones(len(marks), np.int64))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema)
-        # A mark counts as another set: it gets a key of its own.
-        keys, amount = table["set_key"].fill_null(0).to_numpy(), table["shared"].to_numpy()
-        mark = table["set_key"].is_null().to_numpy()
-        done = (amount > 0) & ~mark
-        _, sets, known, shared, _ = settle(table["shingle"].to_numpy()[~done], keys[~done], mark[~done])
-        shared &= ~known
-        found, place = np.unique(np.concatenate([sets[shared], keys[done]]), return_inverse=True)
-        weights = np.concatenate([np.ones(shared.sum()), amount[done]])
-        yield _batch(schema.remove(0), found, np.bincount(place, weights, len(found)).astype(np.int64))
+        # Rows come in shingle order. Those of a batch's last shingle wait for the next batch.
+        waiting = schema.empty_table()
+        for batch in chain(batches, [None]):
+            table = pa.concat_tables([waiting, pa.Table.from_batches([batch])]) if batch else waiting
+            tokens = table["shingle"].to_numpy()
+            ready = np.searchsorted(tokens, tokens[-1]) if batch and len(tokens) else len(tokens)
+            waiting, table = table.slice(ready).combine_chunks(), table.slice(0, ready)
+            # A mark counts as another set: it gets a key of its own.
+            keys, amount = table["set_key"].fill_null(0).to_numpy(), table["shared"].to_numpy()
+            mark = table["set_key"].is_null().to_numpy()
+            done = (amount > 0) & ~mark
+            _, sets, known, shared, _ = settle(table["shingle"].to_numpy()[~done], keys[~done], mark[~done])
+            shared &= ~known
+            found, place = np.unique(np.concatenate([sets[shared], keys[done]]), return_inverse=True)
+            weights = np.concatenate([np.ones(shared.sum()), amount[done]])
+            yield _batch(schema.remove(0), found, np.bincount(place, weights, len(found)).astype(np.int64))
 
     return (docs.select(docs["text"]).mapInArrow(sent, "shingle long, set_key long, shared long")
-                .repartition("shingle").mapInArrow(counted, "set_key long, shared long")
+                .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(counted, "set_key long, shared long")
                 .groupBy("set_key").agg(F.sum("shared").alias("shared")))
 
 
@@ -203,6 +193,23 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
+def linkable_classes(met: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``met`` whose two classes share enough shingles for a link between members.
+
+    Two sets share no more than all members of their classes taken together. This spares most
+    pairs of a large class with other sets, which only have some common passage in common.
+    """
+    pairs = met.groupBy("class_a", "class_b").agg(F.min(F.ceil(
+        PERCENT * (F.col("size_a") + F.col("size_b")) / (100 + PERCENT))).alias("needed"))
+    members = pairs.select(F.explode(F.array("class_a", "class_b")).alias("class")).distinct()
+    every = sets.join(classes, sets.node == classes.id, "left").select(F.coalesce("component", "node").alias("class"), "tokens")
+    unions = every.join(members, "class", "left_semi").select("class", F.explode("tokens").alias("shingle")).distinct()
+    common = (pairs.join(unions.withColumnRenamed("class", "class_a"), "class_a")
+                   .join(unions.withColumnRenamed("class", "class_b"), ["class_b", "shingle"], "left_semi")
+                   .groupBy("class_a", "class_b", "needed").agg(F.count("*").alias("common")).filter("common >= needed"))
+    return met.join(common.select("class_a", "class_b"), ["class_a", "class_b"], "left_semi")
+
+
 def links(sets: DataFrame) -> DataFrame:
     """``(id, component)`` of the sets that link to another: the class each belongs to."""
     entries = stored(prefixes(sets), "near-prefixes")
@@ -231,6 +238,7 @@ def links(sets: DataFrame) -> DataFrame:
     kind_pairs = kinds.alias("a").join(kinds.alias("b"), F.expr("a.token = b.token and a.class < b.class")) \
                       .filter(_may_link("a", "b")).select(
         F.col("a.token").alias("token"), *[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("class", "size", "place")])
+    kind_pairs = linkable_classes(stored(kind_pairs, "near-met"), sets, classes)
     for side in "ab":
         members = placed.select("token", F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "place")])
         kind_pairs = kind_pairs.join(members, ["token", f"class_{side}", f"size_{side}", f"place_{side}"])
