@@ -336,8 +336,8 @@ def unrepeated_documents(docs: DataFrame, spell: Callable[[str | None], bytes] =
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings, and a checksum of the rest."""
+    """How much of every document lies in repeated strings, a checksum of the other bytes, and their text."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "row.doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), _text_outside("row.text", "spans.start", "spans.end").alias("text"))
