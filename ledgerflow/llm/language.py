@@ -1,6 +1,6 @@
 """Language identification: sparse multinomial logistic regression on character n-grams.
 
-Texts are lower-cased UTF-8; an n-gram is three bytes in a row, hashed to one of ``BUCKETS``
+Texts are lower-cased; an n-gram is three characters in a row, hashed to one of ``BUCKETS``
 features weighted by TF-IDF. Document frequencies come from all learning documents. The weights
 are trained on a bounded sample by follow-the-regularised-leader with L1 and L2 penalties, which
 leaves most of them zero, and a temperature fitted on documents kept apart calibrates the scores.
@@ -8,7 +8,6 @@ leaves most of them zero, and a temperature fitted on documents kept apart calib
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,13 +27,25 @@ CALIBRATION_SHARE = 0.2
 # Training goes over the sample until this many documents were seen.
 UPDATES = 24_000
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.002, 0.001
-LETTER = re.compile(r"[^\W\d_]")
+PIECE = 1 << 16  # characters looked at together, so that memory doesn't grow with a text
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Feature numbers of all n-grams of a text, in order; a short text is padded with spaces."""
-    data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
-    return ((data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761)) >> np.uint32(16)
+def ngrams(text: str) -> Iterator[np.ndarray]:
+    """Feature numbers of all runs of three characters, piece by piece; a space is put at both ends."""
+    text = f" {text.lower()} "
+    for start in range(0, len(text) - 2, PIECE):
+        a = np.frombuffer(text[start:start + PIECE + 2].encode("utf-32-le"), np.uint32)
+        mixed = (a[:-2] * np.uint32(0x9E3779B1) ^ a[1:-1]) * np.uint32(0x85EBCA77) ^ a[2:]
+        yield (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(16)
+
+
+def counted_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The features of a text and how often each occurs."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for piece in ngrams(text):
+        features, times = np.unique(piece, return_counts=True)
+        counts[features] += times
+    return np.flatnonzero(counts), counts[counts > 0]
 
 
 @dataclass
@@ -45,11 +56,12 @@ class Model:
     temperature: float = 1.0
 
     def logits(self, text: str) -> np.ndarray:
-        return self.weights[ngrams(text)].mean(axis=0) + self.bias
+        total = sum(self.weights[piece].sum(axis=0) for piece in ngrams(text))
+        return total / len(text) + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its probability; ``und`` with 0 for a text without letters."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return "und", 0.0
         p = _softmax(self.logits(text) / self.temperature)
         best = int(p.argmax())
@@ -68,7 +80,8 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 present = np.zeros(BUCKETS, bool)
-                present[ngrams(text)] = True
+                for piece in ngrams(text):
+                    present[piece] = True
                 counts += present
         some = np.flatnonzero(counts)
         yield pd.DataFrame({"feature": some, "n": counts[some]})
@@ -83,7 +96,8 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
 def fit(docs: DataFrame) -> Model:
     """Train on the rows of ``docs`` (text, lang) that have both; without any, all is ``und``.
 
-    Each language's sample is drawn by a hash of the text, so reruns train on the same rows.
+    Each language's sample is drawn by a hash of the text, so reruns train on the same texts.
+    A text of many copies comes in once, so copies can't swell the sample.
     """
     docs = docs.select("text", "lang").filter("text is not null and lang is not null")
     sizes = {row.lang: row["count"] for row in docs.groupBy("lang").count().collect()}
@@ -96,11 +110,11 @@ def fit(docs: DataFrame) -> Model:
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(ngrams(text), return_counts=True) for text in batch["text"]]
+            found = list(map(counted_ngrams, batch["text"]))
             yield pd.DataFrame({"lang": batch["lang"], "f": [f.astype(np.int32) for f, _ in found],
-                                "tf": [(n / n.sum()).astype(np.float32) for _, n in found]})
+                                "tf": [(n / max(1, n.sum())).astype(np.float32) for _, n in found]})
 
-    sample = docs.filter(chance < F.element_at(shares, F.col("lang"))).mapInPandas(
+    sample = docs.filter(chance < F.element_at(shares, F.col("lang"))).distinct().mapInPandas(
         features, "lang string, f array<int>, tf array<float>").toPandas()
     languages = sorted(sizes)
     rows = [(np.asarray(f), np.asarray(tf) * idf[f], languages.index(lang))

@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerflow.llm import language, licence_texts, licences, mixing, near_duplicates, packing, quality, repeats
 
+from .conftest import prose
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -196,7 +199,35 @@ def test_language_is_right_on_held_out_documents(spark, medium_dir):
         F.avg((F.col("truth") == F.col("lang_pred")).cast("int")), F.max("score")).first()
     assert right > 0.95 and scores <= 1
     model = language.Model(["en"], language.np.zeros((language.BUCKETS, 1)), language.np.zeros(1))
-    assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 !") == model.predict("½ ²") == ("und", 0.0)
+
+
+def test_copies_of_a_text_come_into_the_training_sample_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 10 ** 6)
+    monkeypatch.setattr(language, "train", lambda rows, n: seen.append(len(rows)) or (np.zeros((language.BUCKETS, n)), np.zeros(n)))
+    rows = [("the same text", "en")] * 500 + [(prose(i, 20), "en") for i in range(20)]
+    language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert seen == [21 - int(21 * language.CALIBRATION_SHARE)]
+
+
+def test_long_texts_are_counted_piece_by_piece(monkeypatch):
+    text = "Überlänge 漢字 " * 50
+    whole = language.counted_ngrams(text)
+    monkeypatch.setattr(language, "PIECE", 7)
+    pieces = language.counted_ngrams(text)
+    assert max(map(len, language.ngrams(text))) == 7
+    assert (whole[0] == pieces[0]).all() and (whole[1] == pieces[1]).all() and whole[1].sum() == len(text)
+
+
+def test_a_large_class_is_not_compared_with_texts_that_share_a_passage_only(spark):
+    # Made-up texts: one class of near copies, and others that share half of their words with it.
+    common, own = prose(1, 60), prose(2, 70).split()
+    family = [common + " " + " ".join(own[:i] + ["changed"] + own[i + 1:]) for i in range(0, 60, 3)]
+    others = [common + " " + prose(50 + i, 65) for i in range(15)]
+    rows = list(enumerate(family + others))
+    got = {r.doc_id: r.component_id for r in near_duplicates.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 0 if i < len(family) else i for i, _ in rows}
 
 
 @pytest.mark.parametrize("operator", [
