@@ -69,12 +69,14 @@ class Page:
             self.content("h1", 1, 14)
         self.html.append("</header>" * in_header)
         for _ in range(rng.choice([1, 1, 2, 4, 8, 16])):
-            tag = rng.choices(["p", "h2", "blockquote", "li", "div", "pre"], [74, 6, 3, 12, 3, 2])[0]
+            tag = rng.choices(["p", "h2", "blockquote", "li", "div", "pre"], [70, 6, 3, 16, 3, 2])[0]
             if tag == "li":
-                self.html.append("<ul>")
-                for _ in range(rng.randint(2, 5)):
-                    self.content("li", 2, 25)
-                self.html.append("</ul>")
+                kind, items = rng.choice([("ul", ["li"]), ("ul", ["li"]), ("ol", ["li"]), ("dl", ["dt", "dd"])])
+                self.html.append(f"<{kind}>")
+                for _ in range(rng.randint(1, 5)):
+                    for item in items:
+                        self.content(item, 1, 25)
+                self.html.append(f"</{kind}>")
             else:
                 self.content(tag, *((1, 8) if tag == "h2" else (1, 120)))
             if rng.random() < 0.05:

@@ -40,9 +40,10 @@ KIND = {tag: kind for kind, tags in BLOCKS.items() for tag in tags.split()}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
 SCOPE = {"ul", "ol", "dl", "table"}
-# Comments, elements whose content isn't markup, tags, and declarations.
+# Comments, elements whose content isn't markup, tags, and declarations. A quote opens a value only
+# right after its equals sign.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|textarea|title|noscript|iframe)\b[^>]*+>.*?(?:</(?P=raw)\b[^>]*+>|\Z)
-                        | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>"']|"[^"]*+"|'[^']*+')*+)> | <[!?/][^>]*+>""",
+                        | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)> | <[!?/][^>]*+>""",
                     re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|style|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 PARAGRAPH, NO_PARAGRAPH = {"p"}, KIND.keys() - {"p"}
@@ -62,10 +63,10 @@ class Element:
     chars: int = 0
     linked: int = 0
 
-    def seen(self) -> tuple[tuple, tuple]:
+    def seen(self) -> tuple[tuple, ...]:
         links = 0 if not self.chars else round(3 * self.linked / self.chars)
         size = (self.chars > 0) + (self.chars > 25) + (self.chars > 100) + (self.chars > 400)
-        return (KIND[self.tag], self.name), ("links", links, size)
+        return (KIND[self.tag], self.name), ("links", links, size), (KIND[self.tag], links)
 
 
 class Tree:

@@ -29,6 +29,15 @@ def test_article_without_its_surroundings(model):
     assert main_text.extract(None, model) == main_text.extract("", model) == ""
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<p>Some text.</p><ul><li>First item of list</li><li>Second</li></ul>", "Some text.\n\nFirst item of list\n\nSecond"),
+    ("<p>Some text.</p><dl><dt>Term</dt><dd>Its meaning</dd></dl>", "Some text.\n\nTerm\n\nIts meaning"),
+    ("""<p class=x">Hello</p><p title="a>b" id='c>d'>there</p>""", "Hello\n\nthere")])
+def test_short_articles_keep_lists_and_lose_markup(model, html, text):
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>'
+    assert main_text.extract(f"<body>{menu}<article>{html}</article><footer>About us</footer>", model) == text
+
+
 def test_most_pages_kept_apart_are_exact(model):
     pages = list(labelled_pages(200, seed=71))
     assert sum(main_text.extract(html, model) == text for html, text in pages) > 0.9 * len(pages)
