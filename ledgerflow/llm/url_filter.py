@@ -124,4 +124,6 @@ def judge(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) -> DataF
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow and block, and the rule that decided."""
-    return judge(read_table(spark, data_dir, "pages"), spark.createDataFrame(RULES, "host string, path string, verdict string"))
+    rules = F.array(*[F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
+                      for host, path, verdict in RULES])
+    return judge(read_table(spark, data_dir, "pages"), spark.range(1).select(F.inline(rules)))
