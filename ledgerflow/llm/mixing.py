@@ -9,10 +9,10 @@ queues again, up to ``max_repeats`` times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import WORD, read_table, stored
+from ledgerflow.llm.common import WORD, read_table, stored, whole_row
 
 # Each source's queue is cut into this many stretches, so no task holds a whole source.
 STRETCHES = 4096
@@ -53,8 +53,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: in
     """How often the mix takes each document.
 
     Returns ``row`` (the columns named by ``keep``, default all), ``size`` (words), ``source``,
-    ``source_size``, ``target``, ``finish`` (first virtual finish time) and ``repeats``, one row
-    per input row. A null text has no words. Documents without words cost nothing and are
+    ``source_size``, ``target``, ``finish`` (first virtual finish time), ``turn`` (place among
+    equal times) and ``repeats``, one row per input row. A null text has no words. Documents without words cost nothing and are
     taken when their turn comes. A source without any words has target 0 and repeats 0. Rows
     equal in every column are interchangeable; otherwise reruns give the same answer.
     """
@@ -62,7 +62,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: in
     rows = stored(docs.select(
         F.struct(*[docs[f"`{c}`"] for c in kept.columns]).alias("row"), docs["source"].alias("source"),
         F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("turn"))
+        _turn(docs, seed).alias("turn"))
         .withColumn("stretch", F.pmod(F.shiftright("turn", 40), F.lit(STRETCHES))), "mix-rows")
 
     lengths = rows.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
@@ -80,10 +80,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: in
         F.try_divide(F.col("before") + F.col("upto") - F.col("size") / 2, "target").alias("finish"))
     last = _last_taken(queued, max_repeats)
     taken = [F.when(F.col("finish").isNotNull() & (_entry(n) <= last), 1).otherwise(0) for n in range(max_repeats)] if last is not None else [F.lit(0)]
-    return queued.select("row", "size", "source", "source_size", "target", "finish",
+    return queued.select("row", "size", "source", "source_size", "target", "finish", "turn",
                          sum(taken[1:], taken[0]).alias("repeats"))
 
 
+def _turn(docs: DataFrame, seed: int) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
+
+
 def _entry(repeat: int):
     """Place in the global order of a document's turn in the given pass over its source."""
     return F.struct((F.col("finish") + F.try_divide(repeat * F.col("source_size"), "target")).alias("finish"),
@@ -113,10 +118,19 @@ def _last_taken(queued: DataFrame, max_repeats: int):
     return F.struct(F.lit(finish).alias("finish"), F.lit(turn).cast("long").alias("turn"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents the mix takes, each repeated as often as it is taken, with their own columns."""
-    taken = mix(docs, **options).filter("repeats > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")
+def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The documents the mix takes, each repeated as often as it is taken, with their own columns.
+
+    The mix is settled on sizes alone; the texts are shuffled once, to meet its decisions. Rows of
+    one id and text share what the mix takes of them evenly.
+    """
+    taken = mix(docs, seed=seed, keep=["doc_id"], **options).groupBy("turn").agg(
+        F.count("*").alias("rows"), F.sum("repeats").alias("times")).filter("times > 0")
+    place = F.row_number().over(Window.partitionBy("turn").orderBy(F.xxhash64("row")))
+    met = docs.select(whole_row(docs), _turn(docs, seed).alias("turn")).join(taken, "turn").withColumn("place", place)
+    repeats = F.expr("times div rows + if(place <= times % rows, 1, 0)")
+    return met.select("row", repeats.alias("repeats")).filter("repeats > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

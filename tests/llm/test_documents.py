@@ -143,6 +143,13 @@ def test_mix_follows_its_targets(docs):
     assert Counter(rows) == Counter(again)
 
 
+def test_mixed_documents_are_those_that_the_mix_takes(docs):
+    want = Counter()
+    for r in mixing.mix(docs).select("row.*", "repeats").collect():
+        want[tuple(r)[:-1]] += r.repeats
+    assert Counter(tuple(r) for r in mixing.mixed_documents(docs).collect()) == +want
+
+
 def test_packing_keeps_every_token_once(docs):
     definition = packing.tokenizer_text()
     tokenizer = Tokenizer.from_str(definition)
