@@ -207,8 +207,9 @@ class Warehouse:
                         sample = orphan_keys(self.table(child), fk.column, snap, fk.parent_column).limit(20).collect()
                         if sample:
                             raise RuleViolation(child, [(fk.name, tuple(r)) for r in sample])
-        new_props = {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: str(version),
-                     **self._serial_mark(spec, snap, props.get(HIGH_WATER_PROPERTY, "0"))}
+        new_props = {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: str(version)}
+        if changed is None or spec != old_spec or spec.serial in changed:  # else no id is new
+            new_props |= self._serial_mark(spec, snap, props.get(HIGH_WATER_PROPERTY, "0"))
         new_props.update(extra_properties or {})
         if spec.schema != old_spec.schema:
             keep = {k: v for k, v in props.items() if k.startswith("ledgerflow.")}

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from ledgerflow.operators.relational import literal_rows, scalar_lookup
 from ledgerflow.operators.rules import check_rule
 from ledgerflow.plans.trades.practice import seed_practice_trades
+from ledgerflow.sources.jdbc import range_count
 from ledgerflow.tables.catalog import RuleViolation, Warehouse
 from ledgerflow.tables.spec import TableSpec
 
@@ -93,3 +94,18 @@ def test_truncate_refuses_referenced_table_without_cascade(wh, spark):
     assert wh.table("c").count() == 0 and wh.table("p").count() == 0
     with pytest.raises(RuleViolation):
         wh.append("c", spark.createDataFrame([("zz",)], child.schema))
+
+
+def test_ids_of_deleted_rows_are_not_issued_again(wh, spark):
+    spec = TableSpec("t", T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())]), key=("k",), serial="k")
+    wh.create_table(spec, spark.createDataFrame([(1, "a"), (7, "b")], spec.schema))
+    wh.publish("t", wh.table("t").filter("k < 7"), changed=[])
+    assert wh.high_water("t") == 7
+    wh.publish("t", spark.createDataFrame([(9, "a")], spec.schema), changed=["k"])
+    assert wh.high_water("t") == 9
+
+
+def test_widely_spread_keys_are_read_in_few_ranges():
+    assert range_count(0, 1) == range_count(5, 5) == 1
+    assert range_count(0, 1_200_000) == 3
+    assert range_count(0, 10 ** 12) == 1000
