@@ -26,8 +26,8 @@ from ledgerflow.llm.common import read_table
 TIERS = (256, 512, 1024, 2048)
 # Tokens kept back while more documents arrive, so that windows have pieces to choose from.
 POOL_TOKENS = 2_000_000
-# Words remembered by a Python worker's tokenizer cache, the first ones it meets (about 50 MB).
-CACHE_WORDS = 300_000
+# Words remembered by a Python worker's tokenizer cache, the first ones it meets (about 100 MB).
+CACHE_WORDS = 600_000
 STEP_TOKENS = 1 << 20
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
