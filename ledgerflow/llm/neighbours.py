@@ -1,11 +1,10 @@
 """Nearest neighbours by inner product, with shifted space-filling curves.
 
 Vectors are projected to a few dimensions and ordered along several Hilbert curves, each with a
-projection and shift of its own. Spark range-partitions each ordering; a query meets the windows
-around it, and the merged results give it good neighbours and so a score that others must beat.
-One ordering also cuts the vectors into blocks with a centre and radius. Only blocks that can
-beat a query's score are searched, by a bounded number of queries at once, and what they hold is
-ranked together with the neighbours from the windows. Results are exact however the vectors lie.
+projection and shift of its own. Spark range-partitions each ordering; a query meets the vectors
+in the windows around it, and what the windows of all curves hold is merged and ranked by the
+original vectors. A bounded sample of queries is also searched exactly: curves are added until
+they find ``RECALL`` of its true neighbours, so recall is the same for small and large tables.
 """
 
 from __future__ import annotations
@@ -14,19 +13,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import read_table, stored
 
+# Curves to start with; while too few neighbours are found, their number doubles.
 CURVES = 4
 DIMENSIONS, BITS = 8, 7
-# Vectors in a window and in a block; queries searched at once.
+# Vectors in a block. A window is a query's own block with the one before and the one after.
 BLOCK = 1024
+# Share of true neighbours to find, and the number of queries on which it is measured.
+RECALL, SAMPLE = 0.95, 256
 # Allowance for rounding when scores from different products are compared.
 SLACK = 1e-9
 
+PAIRS = "query_id long, vec_id long, score double"
+
 
 def hilbert_keys(points: np.ndarray) -> np.ndarray:
     """Place of each row of ``points`` (cells of 2**BITS per side) along the Hilbert curve.
@@ -65,13 +68,12 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
     return hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1))
 
 
-def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, least=-np.inf) -> pd.DataFrame:
-    """Each query's ``k`` nearest of ``vectors`` other than itself, if not under its ``least`` score."""
+def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
+    """Each query's ``k`` nearest of ``vectors``."""
     scores = queries @ vectors.T
-    scores[query_ids[:, None] == ids[None, :]] = -np.inf
     limit = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(queries), -np.inf)
-    q, v = np.nonzero((scores >= np.maximum(limit, least)[:, None] - SLACK) & (scores > -np.inf))
-    # Row by row, so that equal vectors get equal scores.
+    q, v = np.nonzero(scores >= limit[:, None] - SLACK)
+    # Row by row, so that a pair gets the same score in every window.
     found = pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[v], "score": (queries[q] * vectors[v]).sum(axis=1)})
     found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
     return found[found.groupby("query_id").cumcount() < k]
@@ -80,107 +82,120 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
 def usable(vectors: DataFrame) -> DataFrame:
     """``(vec_id, v)``, v in double precision, without null, zero or non-finite vectors.
 
-    An id is one vector: of rows that repeat an id, the smallest vector counts.
+    An id is one vector: of rows that repeat an id, the smallest vector counts. Vectors of
+    another length than most have can't be compared and are left out too.
     """
     v = F.col("v")
     fine = F.forall(v, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(v, lambda x: x != 0)
-    return (vectors.select(vectors["vec_id"].cast("long").alias("vec_id"), vectors["embedding"].cast("array<double>").alias("v"))
-                   .filter(F.col("vec_id").isNotNull() & v.isNotNull()).filter(fine)
-                   .groupBy("vec_id").agg(F.min("v").alias("v")))
-
-
-def ordered(vectors: DataFrame, curve: int) -> DataFrame:
-    """``vectors`` range-partitioned and sorted along a curve; equal keys spread by id."""
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield batch.assign(key=curve_keys(np.stack(batch["v"]), curve))
+    rows = (vectors.select(vectors["vec_id"].cast("long").alias("vec_id"), vectors["embedding"].cast("array<double>").alias("v"))
+                   .filter(F.col("vec_id").isNotNull() & v.isNotNull()).filter(fine))
+    length = rows.agg(F.mode(F.size(v), True)).first()[0]
+    return rows.filter(F.size(v) == F.lit(length)).groupBy("vec_id").agg(F.min("v").alias("v"))
 
-    keys = vectors.mapInPandas(keyed, "vec_id long, v array<double>, key long")
-    return keys.repartitionByRange("key", F.xxhash64("vec_id")).sortWithinPartitions("key", F.xxhash64("vec_id"))
 
-
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The partition's ids and vectors, ``BLOCK`` rows at a time."""
+def _blocks(batches: Iterator[pd.DataFrame], block: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The partition's ids, vectors and whether they ask, ``block`` rows at a time."""
     held = pd.DataFrame()
     for batch in batches:
         held = pd.concat([held, batch])
-        while len(held) >= BLOCK:
-            yield held["vec_id"].to_numpy()[:BLOCK], np.stack(held["v"][:BLOCK])
-            held = held[BLOCK:]
+        while len(held) >= block:
+            yield _arrays(held[:block])
+            held = held[block:]
     if len(held):
-        yield held["vec_id"].to_numpy(), np.stack(held["v"])
+        yield _arrays(held)
+
+
+def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), np.stack(rows["v"]), rows["asks"].to_numpy(dtype=bool)
 
 
-def window_neighbours(vectors: DataFrame, k: int, query_every: int) -> DataFrame:
-    """``(query_id, vec_id, score)``: the nearest vectors in the windows around each query on every curve."""
+def window_neighbours(vectors: DataFrame, k: int, curves: range, block: int = BLOCK) -> DataFrame:
+    """``PAIRS``: the nearest vectors in the windows around each vector that ``asks``, on each of the curves."""
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                rows = np.stack(batch["v"])
+                yield batch.assign(keys=list(np.stack([curve_keys(rows, c) for c in curves], axis=1)))
+
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         near: list = []  # the block before, the one whose queries are answered, and the one after
-        for block in _with_end(_blocks(batches)):
-            near = [*near, block][-3:]
+        for latest in _with_end(_blocks(batches, block)):
+            near = [*near, latest][-3:]
             if len(near) > 1:
-                ids, rows = near[-2]
-                asks = ids % query_every == 0
+                ids, rows, asks = near[-2]
                 around = [b for b in near if b]
                 yield best(ids[asks], rows[asks], np.concatenate([b[0] for b in around]), np.concatenate([b[1] for b in around]), k)
 
+    keys = stored(vectors.select("vec_id", "v", "asks").mapInPandas(keyed, "vec_id long, v array<double>, asks boolean, keys array<long>"),
+                  "neighbours-keys")
     met = None
-    for curve in range(CURVES):
-        found = ordered(vectors, curve).mapInPandas(windows, "query_id long, vec_id long, score double")
+    for at in range(len(curves)):
+        # Equal keys are spread by id.
+        order = [F.col("keys")[at], F.xxhash64("vec_id")]
+        found = keys.repartitionByRange(*order).sortWithinPartitions(*order).select("vec_id", "v", "asks").mapInPandas(windows, PAIRS)
         met = found if met is None else met.unionByName(found)
-    return met.dropDuplicates(["query_id", "vec_id"])
+    return met
+
+
+def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``PAIRS``: the true ``k`` nearest vectors of a bounded number of queries, which every task gets."""
+    asked = queries.select("vec_id", "v").toPandas()
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch) and len(asked):
+                yield best(asked["vec_id"].to_numpy(), np.stack(asked["v"]), batch["vec_id"].to_numpy(), np.stack(batch["v"]), k)
 
+    return closest(vectors.select("vec_id", "v").mapInPandas(search, PAIRS), k)
 
-def in_chunks(queries: DataFrame) -> tuple[DataFrame, int]:
-    """``queries`` with the ``chunk`` each belongs to, and how many chunks of about ``BLOCK`` queries there are."""
-    chunks = -(-queries.count() // BLOCK) or 1
-    return queries.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks))), chunks
+
+def closest(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best different pairs of each query."""
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    once = pairs.repartition("query_id").dropDuplicates(["query_id", "vec_id"])
+    return once.withColumn("place", place).filter(F.col("place") <= k).drop("place")
+
+
+def curve_neighbours(vectors: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
+    """``PAIRS``: the ``k`` nearest that the curves find for each vector that ``asks``.
+
+    Where vectors have no structure at all, the number of curves grows with the table.
+    """
+    sample = vectors.filter("asks").orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
+    true = stored(exact_neighbours(vectors, sample, k).filter("query_id != vec_id"), "neighbours-true")
+    wanted, found, curves = true.count(), None, 0
+    while found is None or found.join(true, ["query_id", "vec_id"], "left_semi").count() < RECALL * wanted:
+        more = range(curves, curves + max(curves, CURVES))
+        met = window_neighbours(vectors, k, more, block)
+        found = stored(closest(met if found is None else met.unionByName(found), k), "neighbours-found")
+        curves = more.stop
+    return found
 
 
-def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors of each query.
+def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20, block: int = BLOCK) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query.
 
     Queries are the vectors whose id is divisible by ``query_every``; all others but itself are
-    candidates. Ties go to the smaller id. Fewer candidates than ``k`` are all returned.
+    candidates. Ties go to the smaller id. Fewer candidates than ``k`` are all returned if the
+    table fits a window. Equal vectors are searched once, as one vector with its ``k + 1``
+    smallest ids, however many there are.
     """
-    vectors = stored(usable(vectors), "neighbours-vectors")
-    met = stored(window_neighbours(vectors, k, query_every), "neighbours-windows")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-    to_beat = met.withColumn("place", place).filter(F.col("place") == k).select("query_id", F.col("score").alias("least"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get().partitionId()
-        for number, (ids, rows) in enumerate(_blocks(batches)):
-            centre = rows.mean(axis=0)
-            yield pd.DataFrame({"block": [task << 32 | number], "ids": [ids], "vectors": [rows.ravel()], "centre": [centre],
-                                "radius": [np.linalg.norm(rows - centre, axis=1).max()]})
-
-    shape = "block long, ids array<long>, vectors array<double>, centre array<double>, radius double"
-    blocks = stored(ordered(vectors, 0).mapInPandas(cut, shape), "neighbours-blocks")
-    queries = vectors.filter(F.col("vec_id") % query_every == 0).join(to_beat, vectors.vec_id == F.col("query_id"), "left") \
-                     .select("vec_id", "v", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
-    queries, chunks = in_chunks(stored(queries, "neighbours-queries"))
-
-    # The queries against the summary of every block: what a block can reach at most.
-    reach = F.aggregate(F.zip_with("v", "centre", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x) \
-        + F.col("radius") * F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    open_pairs = queries.crossJoin(blocks.select("block", "centre", "radius")).filter(reach + SLACK >= F.col("least")) \
-                        .select(F.col("block").alias("searched"), F.col("chunk").alias("part"), "vec_id", "v", "least")
-
-    def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
-        if len(asked) and len(block):
-            ids = np.asarray(block["ids"][0])
-            rows = np.asarray(block["vectors"][0]).reshape(len(ids), -1)
-            found.append(best(asked["vec_id"].to_numpy(), np.stack(asked["v"]), ids, rows, k, asked["least"].to_numpy()))
-        return pd.concat(found[1:] or found)
-
-    # Each block once per chunk of queries, so that no group grows with the table.
-    dealt = blocks.select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"), "ids", "vectors")
-    found = open_pairs.groupBy("searched", "part").cogroup(dealt.groupBy("block", "chunk")).applyInPandas(
-        search, "query_id long, vec_id long, score double").unionByName(met).dropDuplicates(["query_id", "vec_id"])
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rows = stored(usable(vectors), "neighbours-vectors")
+    place = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
+    different = stored(rows.withColumn("place", place).filter(F.col("place") <= k + 1).groupBy("v").agg(
+        F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("first_id", F.col("ids")[0]), "neighbours-different")
+    queries = stored(rows.filter(F.col("vec_id") % query_every == 0).join(different, "v").select("vec_id", "first_id"), "neighbours-queries")
+    asking = queries.select(F.col("first_id").alias("vec_id")).distinct().withColumn("asks", F.lit(True))
+    searched = stored(different.select(F.col("first_id").alias("vec_id"), "v").join(asking, "vec_id", "left").fillna(False, ["asks"]),
+                      "neighbours-searched")
+
+    # One list per different query: nearest first, equal scores by id.
+    near = curve_neighbours(searched, k + 1, block).join(different.select(F.col("first_id").alias("vec_id"), "ids"), "vec_id") \
+        .select(F.col("query_id").alias("first_id"), F.explode("ids").alias("vec_id"), (-F.col("score")).alias("minus")) \
+        .groupBy("first_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("minus", "vec_id"))), 1, k + 1).alias("near"))
+    others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("vec_id")), 1, k)
+    return queries.join(near, "first_id").select(F.col("vec_id").alias("query_id"), F.posexplode(others)).select(
+        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.minus")).alias("score"))
 
 
 def _with_end(items: Iterator) -> Iterator:

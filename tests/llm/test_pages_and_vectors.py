@@ -75,18 +75,29 @@ def test_neighbours_match_brute_force(spark):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got.collect()) == sorted(want)
 
 
-def test_queries_search_a_block_in_bounded_chunks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK", 50)
-    queries, chunks = neighbours.in_chunks(spark.range(1000).withColumnRenamed("id", "vec_id"))
-    sizes = [r["count"] for r in queries.groupBy("chunk").count().collect()]
-    assert chunks == 20 and sum(sizes) == 1000 and max(sizes) < 100
-    # Several chunks give what one gives.
+def test_curves_are_added_until_most_neighbours_are_found(spark):
+    # Vectors without structure and small windows: the first curves miss most neighbours.
     rng = np.random.default_rng(5)
-    vectors = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=4)]) for i in range(300)], "vec_id long, embedding array<double>")
-    monkeypatch.setattr(neighbours, "BLOCK", 4)
-    several = neighbours.nearest(vectors, k=3).collect()
-    monkeypatch.setattr(neighbours, "BLOCK", 1024)
-    assert sorted(several) == sorted(neighbours.nearest(vectors, k=3).collect())
+    for size in (400, 1200):
+        vectors = rng.normal(size=(size, 8))
+        table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, k=5, block=20).collect()}
+        scores = vectors @ vectors.T
+        np.fill_diagonal(scores, -np.inf)
+        want = {(q, int(v)) for q in range(0, size, 20) for v in np.argsort(-scores[q])[:5]}
+        assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
+def test_many_equal_vectors_and_odd_rows(spark):
+    # A third of all rows share one vector; ids repeat, a vector is too short, and columns clash.
+    rows = [(i, [1.0, 2.0] if i % 3 == 0 else [float(i % 7), -1.0 - i], 1.0, 1) for i in range(3000)]
+    rows += [rows[0], (5000, [9.0], 1.0, 1)]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>, score double, rank int"), k=3)
+    near = {}
+    for r in got.orderBy("query_id", "rank").collect():
+        near.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert len(near) == 150
+    assert near[0][0] == (3, 5.0) and near[60] == [(0, 5.0), (3, 5.0), (6, 5.0)]
 
 
 def test_hilbert_neighbours_are_one_step_apart():
