@@ -44,6 +44,17 @@ def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], va
                 .join(before, keys).withColumn(name, F.coalesce("_near", "_before")).select(*df.columns, name))
 
 
+def latest_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str, block: int = BLOCK) -> DataFrame:
+    """Adds ``name``: the last ``value`` that isn't null at or before this row in its group, null if there is none."""
+    rows, keys = _blocks(df, order, block).withColumn("_value", value), [*group, "_block"]
+    lasts = rows.groupBy(*keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_last"))
+    earlier = F.last("_last", ignorenulls=True).over(Window.partitionBy(*group).orderBy("_block").rowsBetween(*BEFORE))
+    here = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("_near", F.last("_value", ignorenulls=True).over(here))
+                .join(lasts.select(*keys, earlier.alias("_before")), keys)
+                .withColumn(name, F.coalesce("_near", "_before")).select(*df.columns, name))
+
+
 def overlaps(left: DataFrame, right: DataFrame, group: str, left_id: str, right_id: str, block: int = BLOCK) -> DataFrame:
     """``(group, left_id, right_id, shared)``: how long the ranges of both sides overlap.
 

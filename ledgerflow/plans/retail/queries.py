@@ -16,10 +16,13 @@ from pyspark.sql import types as T
 from ...functions.formats import fitting_formats, parse_by_format
 from ...functions.missing import normalize_missing
 from ...functions.numeric import float32_as_shortest_double
+from ...functions.time import utc_micros
 from ...operators.cleaning import drop_duplicates, drop_missing, rename_columns
 from ...operators.mutations import assign_serial
+from ...operators.ordered import latest_value, running_total
 from ...operators.profile import LoadReport, observed
 from ...operators.relational import top_k_per_group
+from ...session import shared_root
 from ...sources.files import read_csv_latin1, read_table
 from ...tables.catalog import Warehouse
 from ...tables.spec import TableSpec
@@ -138,6 +141,65 @@ def retail_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                        "units", "cancelled_units", F.try_divide("cancelled_units", "units").alias("unit_share"))
 
 
+# ------------------------------------------------------------------- customers and returns
+MONTH = 30 * 24 * 3600 * 1_000_000  # in microseconds
+PURCHASE = "not startswith(OrderID, 'C')"
+
+
+def score(rows: DataFrame, value: Column, block: int, best: int = 5) -> Column:
+    """Score from 1 to ``best`` of a whole-number ``value``, by the share of ``rows`` with a smaller one.
+
+    Equal values get equal scores, so a score is known by the least value that has it. Only those
+    few limits reach the driver; the counts behind them are summed in blocks of ``block`` values.
+    """
+    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("n")).withColumn("all", F.lit(0))
+    below = running_total(counts, ["all"], ["value"], "n", "below", block)
+    limits = below.groupBy(F.floor(F.lit(best) * F.col("below") / rows.count()).alias("step")).agg(F.min("value").alias("least"))
+    steps = [F.when(value >= least, F.lit(int(step) + 1)) for step, least in limits.collect()]
+    return F.array_max(F.array(F.lit(1), *steps)).cast("int")
+
+
+def customer_scores(lines: DataFrame) -> DataFrame:
+    """How recently, how often and for how much each customer bought, each scored from 1 to 5."""
+    price = F.col("UnitPrice").cast("decimal(27,12)")
+    buyers = lines.filter(PURCHASE).groupBy("CustomerID").agg(
+        F.max("OrderDate").alias("last_order"), F.count_distinct("OrderID").alias("orders"),
+        F.round(F.sum(F.col("Quantity").cast("decimal(10,0)") * price), 2).cast("decimal(38,2)").alias("spent")).checkpoint()
+    if buyers.isEmpty():
+        return buyers.select("*", *[F.lit(1).alias(f"{name}_score") for name in ("recency", "frequency", "spending")])
+    return buyers.select(
+        "*", score(buyers, utc_micros(F.col("last_order")), MONTH).alias("recency_score"),
+        score(buyers, F.col("orders"), 1_000_000).alias("frequency_score"),
+        score(buyers, (F.col("spent") * 100).cast("long"), 100_000_000).alias("spending_score"))
+
+
+def retail_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spending scores of every customer, cancellations left out."""
+    shared_root(spark)
+    return customer_scores(cleaned_retail(spark, data_dir))
+
+
+def return_origins(lines: DataFrame) -> DataFrame:
+    """Each returned item with the customer's latest purchase of the product at or before the return.
+
+    Purchases and returns are ordered together and each return takes the last purchase so far, so
+    pairs of them are never compared.
+    """
+    items = lines.groupBy("OrderID", "OrderDate", "CustomerID", "ProductID").agg(F.sum("Quantity").cast("long").alias("units"))
+    timed = items.withColumn("at", utc_micros(F.col("OrderDate"))).withColumn("returned", ~F.expr(PURCHASE))
+    purchase = F.when(~F.col("returned"), F.struct("OrderID", "OrderDate", "units"))
+    traced = latest_value(timed, ["CustomerID", "ProductID"], ["at", "returned", "OrderID"], purchase, "origin", MONTH)
+    return traced.filter("returned").select(
+        F.col("OrderID").alias("return_id"), F.col("OrderDate").alias("return_date"), "CustomerID", "ProductID",
+        (-F.col("units")).alias("returned_units"), F.col("origin.OrderID").alias("purchase_id"),
+        F.col("origin.OrderDate").alias("purchase_date"), F.col("origin.units").alias("purchased_units"))
+
+
+def retail_return_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase that each returned product most likely came from."""
+    return return_origins(cleaned_retail(spark, data_dir))
+
+
 # ------------------------------------------------------------------------------- baskets
 def basket_pairs(lines: DataFrame, percent: float = 1) -> DataFrame:
     """Products found together in at least ``percent`` of all orders, and how much more often than by chance.

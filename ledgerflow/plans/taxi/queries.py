@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ...functions.missing import any_missing
-from ...functions.time import seconds_between
+from ...functions.time import seconds_between, utc_micros
 from ...operators.cleaning import drop_duplicates, drop_missing
 from ...operators.profile import LoadReport, observed, profile_columns as profile
 from ...operators.rules import quote
@@ -266,6 +266,37 @@ def taxi_trip_duration_outliers(spark: SparkSession, data_dir: str, max_hours: f
         F.count_if("slow").alias("bad_duration"), F.count_if("fast").alias("bad_speed"), F.count("*").alias("outliers"))
 
 
+HOUR = 3600 * 1_000_000  # in microseconds
+
+
+def fleet_load(trips: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Trips under way at once per vendor and clock hour: the most at any moment, and the average.
+
+    Trips are cut at full hours. Starts and ends at the same moment are added up before they are
+    shuffled, so the running count of an hour goes over moments, not over trips.
+    """
+    span = trips.select("VendorID", utc_micros(F.col("tpep_pickup_datetime")).alias("start"),
+                        utc_micros(F.col("tpep_dropoff_datetime")).alias("end")) \
+                .filter(f"end > start and end - start <= {max_hours * HOUR}")
+    pieces = span.withColumn("hour", F.explode(F.sequence(F.floor(F.col("start") / HOUR), F.floor((F.col("end") - 1) / HOUR)))) \
+                 .select("VendorID", "hour", F.greatest("start", F.col("hour") * HOUR).alias("start"),
+                         F.least("end", (F.col("hour") + 1) * HOUR).alias("end"))
+    begins = F.struct(F.col("start").alias("moment"), F.lit(1).alias("change"), (F.col("end") - F.col("start")).alias("time"))
+    ends = F.struct(F.col("end").alias("moment"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("time"))
+    moments = pieces.select("VendorID", "hour", F.inline(F.array(begins, ends))).groupBy("VendorID", "hour", "moment").agg(
+        F.sum("change").alias("change"), F.sum("time").alias("time"))
+    under_way = F.sum("change").over(Window.partitionBy("VendorID", "hour").orderBy("moment"))
+    hour_start = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, cast(hour as int))")
+    return moments.withColumn("trips", under_way).groupBy("VendorID", "hour").agg(
+        F.max("trips").alias("peak_trips"), (F.sum("time") / HOUR).alias("average_trips")).select(
+        "VendorID", hour_start.alias("hour_start"), "peak_trips", "average_trips")
+
+
+def taxi_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and average number of trips under way per vendor and hour, repeated rows counted once."""
+    return fleet_load(drop_duplicates(raw_trips(spark, data_dir)))
+
+
 def demand_grid(trips: DataFrame, zones: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Pick-ups per zone and hour from ``first`` to ``last``, hours without trips included."""
     start, end = (F.lit(f"{day} {time}").cast("timestamp_ntz") for day, time in ((first, "00:00:00"), (last, "23:00:00")))

@@ -368,6 +368,22 @@ def insert_trades(wh: Warehouse, batch: DataFrame, order_by: list[str]) -> DataF
     return wh.append("stocktrade", rows)
 
 
+def merge_corrections(wh: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Merge delivered trades into the trade table: known ids are replaced whole, new ones added.
+
+    Delivered trades that break a rule change nothing; they go to ``correction_quarantine``, which
+    holds those of the last delivery. The table is replaced in one step or not at all, and merging
+    a delivery again changes nothing.
+    """
+    judged_path = f"{wh.location}/_corrections-{uuid.uuid4().hex[:8]}"
+    judge_trades(delivery, wh.table("stockinfo")).write.parquet(judged_path)
+    judged = wh.spark.read.parquet(judged_path)
+    wh.replace(TableSpec("correction_quarantine", QUARANTINE_SCHEMA), quarantine_from_judged(judged), validate=False)
+    corrected = valid_from_judged(judged)
+    unchanged = wh.table("stocktrade").join(corrected.select("transaction_id"), "transaction_id", "left_anti")
+    return wh.publish("stocktrade", unchanged.select(*TRADE_COLUMNS).unionByName(corrected), validate=False)
+
+
 def truncate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the company table and every table that references it; report rows left."""
     wh = load_trades(spark, data_dir, with_quarantine=False)
