@@ -23,6 +23,8 @@ CURVES = 4
 DIMENSIONS, BITS = 8, 7
 # Vectors in a block. A window is a query's own block with the one before and the one after.
 BLOCK = 1024
+# Blocks in a task, about: windows end where a task ends, so tasks hold many of them.
+TASK_BLOCKS = 32
 # Share of true neighbours to find, and the number of queries on which it is measured.
 RECALL, SAMPLE = 0.95, 256
 # Allowance for rounding when scores from different products are compared.
@@ -128,11 +130,12 @@ def window_neighbours(vectors: DataFrame, k: int, curves: range, block: int = BL
 
     keys = stored(vectors.select("vec_id", "v", "asks").mapInPandas(keyed, "vec_id long, v array<double>, asks boolean, keys array<long>"),
                   "neighbours-keys")
+    tasks = -(-keys.count() // (TASK_BLOCKS * block)) or 1
     met = None
     for at in range(len(curves)):
         # Equal keys are spread by id.
         order = [F.col("keys")[at], F.xxhash64("vec_id")]
-        found = keys.repartitionByRange(*order).sortWithinPartitions(*order).select("vec_id", "v", "asks").mapInPandas(windows, PAIRS)
+        found = keys.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("vec_id", "v", "asks").mapInPandas(windows, PAIRS)
         met = found if met is None else met.unionByName(found)
     return met
 
