@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product, with shifted space-filling curves.
 
 Vectors are projected to a few dimensions and ordered along several Hilbert curves, each with a
-projection and shift of its own. Spark range-partitions each ordering; a query meets the vectors
+projection and shift of its own. Spark range-partitions the orderings; a query meets the vectors
 in the windows around it, and what the windows of all curves hold is merged and ranked by the
 original vectors. A bounded sample of queries is also searched exactly: curves are added until
 they find ``RECALL`` of its true neighbours, so recall is the same for small and large tables.
@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import read_table, stored
+from ledgerflow.operators.mutations import assign_serial
 
 # Curves to start with; while too few neighbours are found, their number doubles.
 CURVES = 4
 DIMENSIONS, BITS = 8, 7
 # Vectors in a block. A window is a query's own block with the one before and the one after.
 BLOCK = 1024
-# Blocks in a task, about: windows end where a task ends, so tasks hold many of them.
-TASK_BLOCKS = 32
 # Share of true neighbours to find, and the number of queries on which it is measured.
 RECALL, SAMPLE = 0.95, 256
 # Allowance for rounding when scores from different products are compared.
@@ -95,49 +94,40 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size(v) == F.lit(length)).groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
-def _blocks(batches: Iterator[pd.DataFrame], block: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The partition's ids, vectors and whether they ask, ``block`` rows at a time."""
-    held = pd.DataFrame()
-    for batch in batches:
-        held = pd.concat([held, batch])
-        while len(held) >= block:
-            yield _arrays(held[:block])
-            held = held[block:]
-    if len(held):
-        yield _arrays(held)
-
-
-def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), np.stack(rows["v"]), rows["asks"].to_numpy(dtype=bool)
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors).astype(np.float64)
 
 
 def window_neighbours(vectors: DataFrame, k: int, curves: range, block: int = BLOCK) -> DataFrame:
-    """``PAIRS``: the nearest vectors in the windows around each vector that ``asks``, on each of the curves."""
+    """``PAIRS``: the nearest vectors in the windows around each vector that ``asks``, on each of the curves.
+
+    Spark sorts the keys of all curves and numbers them, so that windows don't depend on where
+    its partitions end. Then every vector goes to its own block, and one that asks also to the
+    block before and the block after.
+    """
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                rows = np.stack(batch["v"])
-                yield batch.assign(keys=list(np.stack([curve_keys(rows, c) for c in curves], axis=1)))
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near: list = []  # the block before, the one whose queries are answered, and the one after
-        for latest in _with_end(_blocks(batches, block)):
-            near = [*near, latest][-3:]
-            if len(near) > 1:
-                ids, rows, asks = near[-2]
-                around = [b for b in near if b]
-                yield best(ids[asks], rows[asks], np.concatenate([b[0] for b in around]), np.concatenate([b[1] for b in around]), k)
-
-    keys = stored(vectors.select("vec_id", "v", "asks").mapInPandas(keyed, "vec_id long, v array<double>, asks boolean, keys array<long>"),
-                  "neighbours-keys")
-    tasks = -(-keys.count() // (TASK_BLOCKS * block)) or 1
-    met = None
-    for at in range(len(curves)):
-        # Equal keys are spread by id.
-        order = [F.col("keys")[at], F.xxhash64("vec_id")]
-        found = keys.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("vec_id", "v", "asks").mapInPandas(windows, PAIRS)
-        met = found if met is None else met.unionByName(found)
-    return met
+                rows = _matrix(batch["v"])
+                for curve in curves:
+                    yield pd.DataFrame({"curve": curve, "key": curve_keys(rows, curve), "vec_id": batch["vec_id"]})
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        asking, here = rows[rows["asks"]], rows[rows["own"] == rows["near"]]
+        if asking.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return best(asking["vec_id"].to_numpy(), _matrix(asking["v"]), here["vec_id"].to_numpy(), _matrix(here["v"]), k)
+
+    size = vectors.count()
+    # Equal keys are spread by id.
+    keys = vectors.select("vec_id", "v").mapInPandas(keyed, "curve int, key long, vec_id long").withColumn("spread", F.xxhash64("vec_id"))
+    # Each curve holds every vector once, so its places follow from those among all curves.
+    places = assign_serial(keys, ["curve", "key", "spread"], -1, "place").select(
+        "vec_id", "curve", F.expr(f"place % {size}L div {block}").alias("own"))
+    near = F.when(F.col("asks"), F.sequence(F.greatest(F.col("own") - 1, F.lit(0)), F.least(F.col("own") + 1, F.lit((size - 1) // block)))) \
+            .otherwise(F.array("own"))
+    return vectors.join(places, "vec_id").select("vec_id", "v", "asks", "curve", "own", F.explode(near).alias("near")) \
+        .groupBy("curve", "near").applyInPandas(search, PAIRS)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -147,7 +137,7 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch) and len(asked):
-                yield best(asked["vec_id"].to_numpy(), np.stack(asked["v"]), batch["vec_id"].to_numpy(), np.stack(batch["v"]), k)
+                yield best(asked["vec_id"].to_numpy(), _matrix(asked["v"]), batch["vec_id"].to_numpy(), _matrix(batch["v"]), k)
 
     return closest(vectors.select("vec_id", "v").mapInPandas(search, PAIRS), k)
 
@@ -201,12 +191,6 @@ def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20, block: int =
         "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.minus")).alias("score"))
 
 
-def _with_end(items: Iterator) -> Iterator:
-    """``items`` and then None."""
-    yield from items
-    yield None
-
-
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest(read_table(spark, data_dir, "embeddings"))
