@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import read_table, stored
 from ledgerflow.operators.mutations import assign_serial
 
-# Curves to start with; while too few neighbours are found, their number doubles.
+# Curves to start with; while too few neighbours are found, their number grows by half, or by as many again at first.
 CURVES = 4
 DIMENSIONS, BITS = 8, 7
 # Vectors in a block. A window is a query's own block with the one before and the one after.
@@ -158,7 +158,7 @@ def curve_neighbours(vectors: DataFrame, k: int, block: int = BLOCK) -> DataFram
     true = stored(exact_neighbours(vectors, sample, k).filter("query_id != vec_id"), "neighbours-true")
     wanted, found, curves = true.count(), None, 0
     while found is None or found.join(true, ["query_id", "vec_id"], "left_semi").count() < RECALL * wanted:
-        more = range(curves, curves + max(curves, CURVES))
+        more = range(curves, curves + max(curves // 2, CURVES))
         met = window_neighbours(vectors, k, more, block)
         found = stored(closest(met if found is None else met.unionByName(found), k), "neighbours-found")
         curves = more.stop
