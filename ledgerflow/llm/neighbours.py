@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import read_table, stored
 from ledgerflow.operators.mutations import assign_serial
 
-# Curves to start with; while too few neighbours are found, their number grows by half, or by as many again at first.
+# Curves to start with, and the fewest to add while too few neighbours are found.
 CURVES = 4
 DIMENSIONS, BITS = 8, 7
 # Vectors in a block. A window is a query's own block with the one before and the one after.
