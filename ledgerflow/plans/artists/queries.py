@@ -69,20 +69,29 @@ def flatten_artists(usable: DataFrame) -> DataFrame:
         F.col("a.popularity").alias("popularity"), F.col("a.type").alias("type"))
 
 
-def clean_artists(flat: DataFrame) -> DataFrame:
-    """Tokens to null (no genres becomes null), fail on a missing count, merge, drop incomplete."""
+def checked_artists(flat: DataFrame) -> DataFrame:
+    """Tokens to null (no genres becomes null); a missing count fails."""
     counts_present = F.col("followers").isNotNull() & F.col("popularity").isNotNull()
-    checked = normalize_missing(flat).withColumn(
+    return normalize_missing(flat).withColumn(
         "followers", F.when(counts_present, F.col("followers")).otherwise(
             F.raise_error(F.lit("artist without followers or popularity"))).cast("long"))
-    return drop_missing(drop_duplicates(checked))
+
+
+def clean_artists(flat: DataFrame) -> DataFrame:
+    """Checked artists, equal ones merged, incomplete ones dropped."""
+    return drop_missing(drop_duplicates(checked_artists(flat)))
+
+
+def quarantine_pages(parsed: DataFrame, path: str) -> DataFrame:
+    """Write the unusable pages to ``path``; returns the usable ones."""
+    parsed.filter(~F.col("usable")).drop("_body", "usable").write.mode("errorifexists").parquet(path)
+    return parsed.filter("usable")
 
 
 def load_artists(pages: DataFrame, wh: Warehouse, quarantine_path: str) -> tuple[DataFrame, LoadReport]:
     """Parse landed pages, quarantine unusable ones, flatten, clean and replace the artist table."""
-    parsed = parse_pages(pages)
-    parsed.filter(~F.col("usable")).drop("_body", "usable").write.mode("errorifexists").parquet(quarantine_path)
-    flat, fetched = observed(flatten_artists(parsed.filter("usable")), "artist_items")
+    usable = quarantine_pages(parse_pages(pages), quarantine_path)
+    flat, fetched = observed(flatten_artists(usable), "artist_items")
     cleaned, loaded = observed(clean_artists(flat), "artist_load")
     out = wh.replace(TableSpec("artists", ARTIST_SCHEMA), cleaned, validate=False)
     return out, LoadReport(rows=int(loaded.get["rows"]), columns=len(out.columns),

@@ -53,6 +53,11 @@ CUSTOMER_TARGET_SCHEMA = T.StructType([f for f in CUSTOMER_SOURCE_SCHEMA.fields
 CUSTOMER_TARGET_SPEC = TableSpec("customer_detail", CUSTOMER_TARGET_SCHEMA, rules=(max_length_rule(CUSTOMER_LENGTHS),))
 
 
+def customer_details(extract: DataFrame) -> DataFrame:
+    """The extract as the target holds it: tokens to null, three columns dropped."""
+    return drop_columns(null_tokens(extract), DROPPED_COLUMNS)
+
+
 def clean_customers(extract: DataFrame, limit: int | None = None) -> DataFrame:
     """Tokens to null, drop three columns, merge equal rows, drop incomplete rows.
 
@@ -60,7 +65,7 @@ def clean_customers(extract: DataFrame, limit: int | None = None) -> DataFrame:
     ``LIMIT`` does).
     """
     rows = extract.limit(limit) if limit is not None else extract
-    return drop_missing(drop_duplicates(drop_columns(null_tokens(rows), DROPPED_COLUMNS)))
+    return drop_missing(drop_duplicates(customer_details(rows)))
 
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,16 @@ class RuleViolation(Exception):
         super().__init__(f"{table}: snapshot rejected, e.g. {sample[:5]}")
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A table state in its own folder. ``new_entry``: its catalog entry is made anew."""
+
+    spec: TableSpec
+    path: str
+    properties: dict[str, str]
+    new_entry: bool
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, in order, cast to their types (strict under ANSI)."""
     return df.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -159,11 +170,8 @@ class Warehouse:
             raise AnalysisException(f"table {self.fqn(spec.name)} already exists")
         if rows is None:
             rows = self.spark.createDataFrame([], spec.schema)
-        path, snap = self._write_snapshot(spec.name, rows, spec, 1)
-        if validate:
-            self.check(spec, snap)
-        self._register(spec, path, {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: "1", **self._serial_mark(spec, snap)},
-                       replace_entry=False)
+        first = self._first_snapshot(spec, rows, validate)
+        self._register(spec, first.path, first.properties, replace_entry=False)
         return self.table(spec.name)
 
     def replace(self, spec: TableSpec, rows: DataFrame, validate: bool = True) -> DataFrame:
@@ -188,6 +196,50 @@ class Warehouse:
         foreign-key checks when their columns are untouched, cannot fail and are skipped;
         the check of referencing tables always runs.
         """
+        self._make_current(self._next_snapshot(name, df, spec, validate, extra_properties, changed))
+        return self.table(name)
+
+    def replace_together(self, tables: Sequence[tuple[TableSpec, DataFrame]]) -> None:
+        """``CREATE OR REPLACE TABLE`` for several tables: all are replaced, or none.
+
+        Every snapshot is written and checked before the first one becomes current, so a load
+        that fails changes nothing. The catalog switches table by table, which takes moments; if
+        a switch fails, the tables switched before it go back to their earlier snapshots.
+        """
+        earlier = {spec.name: self._current_snapshot(spec.name) for spec, _ in tables if self.exists(spec.name)}
+        ready = []
+        for spec, rows in tables:
+            if spec.name in earlier:
+                ready.append(self._next_snapshot(spec.name, rows, spec))
+            else:
+                ready.append(self._first_snapshot(spec, rows))
+        switched = []
+        try:
+            for snapshot in ready:
+                switched.append(snapshot.spec.name)
+                self._make_current(snapshot)
+        except Exception:
+            for name in switched:
+                if name in earlier:
+                    self._make_current(earlier[name])
+                else:
+                    self.drop_table(name)
+            raise
+
+    def _current_snapshot(self, name: str) -> Snapshot:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.fqn(name)}").filter("col_name = 'Location'").first()
+        props = {k: v for k, v in self.properties(name).items() if k.startswith("ledgerflow.")}
+        return Snapshot(TableSpec.from_json(props[SPEC_PROPERTY]), details["data_type"], props, new_entry=True)
+
+    def _first_snapshot(self, spec: TableSpec, rows: DataFrame, validate: bool = True) -> Snapshot:
+        path, snap = self._write_snapshot(spec.name, rows, spec, 1)
+        if validate:
+            self.check(spec, snap)
+        return Snapshot(spec, path, {SPEC_PROPERTY: spec.to_json(), VERSION_PROPERTY: "1", **self._serial_mark(spec, snap)}, new_entry=True)
+
+    def _next_snapshot(self, name: str, df: DataFrame, spec: TableSpec | None = None, validate: bool = True,
+                       extra_properties: dict[str, str] | None = None, changed: Sequence[str] | None = None) -> Snapshot:
+        """The table's next state, written and checked but not current yet; see :meth:`publish`."""
         props = self.properties(name)
         old_spec = TableSpec.from_json(props[SPEC_PROPERTY])
         spec = spec or old_spec
@@ -212,15 +264,18 @@ class Warehouse:
             new_props |= self._serial_mark(spec, snap, props.get(HIGH_WATER_PROPERTY, "0"))
         new_props.update(extra_properties or {})
         if spec.schema != old_spec.schema:
-            keep = {k: v for k, v in props.items() if k.startswith("ledgerflow.")}
-            keep.update(new_props)
-            self._register(spec, path, keep, replace_entry=True)
+            new_props = {k: v for k, v in props.items() if k.startswith("ledgerflow.")} | new_props
+        return Snapshot(spec, path, new_props, new_entry=spec.schema != old_spec.schema)
+
+    def _make_current(self, snapshot: Snapshot) -> None:
+        name = snapshot.spec.name
+        if snapshot.new_entry:
+            self._register(snapshot.spec, snapshot.path, snapshot.properties, replace_entry=True)
             self._drop_broken_views()
         else:
-            self.spark.sql(f"ALTER TABLE {self.fqn(name)} SET LOCATION {sql_literal(path)}")
-            self._set_properties(name, new_props)
+            self.spark.sql(f"ALTER TABLE {self.fqn(name)} SET LOCATION {sql_literal(snapshot.path)}")
+            self._set_properties(name, snapshot.properties)
             self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
-        return self.table(name)
 
     def append(self, name: str, rows: DataFrame, validate: bool = True) -> DataFrame:
         """``INSERT INTO``: add rows to the current snapshot, all or nothing; returns the added rows.
