@@ -203,10 +203,16 @@ def linkable_classes(met: DataFrame, sets: DataFrame, classes: DataFrame) -> Dat
         PERCENT * (F.col("size_a") + F.col("size_b")) / (100 + PERCENT))).alias("needed"))
     members = pairs.select(F.explode(F.array("class_a", "class_b")).alias("class")).distinct()
     every = sets.join(classes, sets.node == classes.id, "left").select(F.coalesce("component", "node").alias("class"), "tokens")
-    unions = every.join(members, "class", "left_semi").select("class", F.explode("tokens").alias("shingle")).distinct()
-    common = (pairs.join(unions.withColumnRenamed("class", "class_a"), "class_a")
-                   .join(unions.withColumnRenamed("class", "class_b"), ["class_b", "shingle"], "left_semi")
-                   .groupBy("class_a", "class_b", "needed").agg(F.count("*").alias("common")).filter("common >= needed"))
+    unions = stored(every.join(members, "class", "left_semi").select("class", F.explode("tokens").alias("shingle")).distinct(), "near-unions")
+    # A pair is compared by the shingles of its smaller class: a large one may have very many partners.
+    sizes = unions.groupBy("class").count()
+    for side in ("class_a", "class_b"):
+        pairs = pairs.join(sizes.select(F.col("class").alias(side), F.struct("count", "class").alias(f"{side}_size")), side)
+    ordered = pairs.withColumn("small", F.least("class_a_size", "class_b_size")).filter(F.col("small.count") >= F.col("needed")).select(
+        "class_a", "class_b", "needed", F.col("small.class").alias("small"), F.greatest("class_a_size", "class_b_size")["class"].alias("large"))
+    common = (ordered.join(unions.withColumnRenamed("class", "small"), "small")
+                     .join(unions.withColumnRenamed("class", "large"), ["large", "shingle"], "left_semi")
+                     .groupBy("class_a", "class_b", "needed").agg(F.count("*").alias("common")).filter("common >= needed"))
     return met.join(common.select("class_a", "class_b"), ["class_a", "class_b"], "left_semi")
 
 
