@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import ROUND_HALF_UP, Decimal
 
 from ledgerflow.operators.components import connected_components
+from ledgerflow.operators.transfers import apply_in_sequence
 from ledgerflow.plans.sql import load_sql
 from ledgerflow.plans.trades import queries as q
 
@@ -43,3 +44,15 @@ def test_components_of_small_graph(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (4, 5), (6, 6), (7, 3)], "src long, dst long")
     got = {r["id"]: r["component"] for r in connected_components(edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 7: 1, 4: 4, 5: 4, 6: 6}
+
+
+def test_many_small_components_are_replayed_together(spark):
+    trades = spark.range(400).selectExpr("id as transaction_id", "100 as quantity", "1000.0 as price")
+    requests = spark.range(0, 400, 2).selectExpr(
+        "id as request_id", "id as from_id", "id + 1 as to_id", "cast(id % 7 + 1 as double) as debit", "2.0D as credit",
+        "timestamp_ntz'2026-03-01 12:00:00' as requested_at")
+    rows = apply_in_sequence(trades, requests).collect()
+    answers = {r.request_id: (r.applied, r.from_quantity, r.to_quantity) for r in rows if r.request_id is not None}
+    assert answers == {i: (True, 99 - i % 7, 102) for i in range(0, 400, 2)}
+    # A call returns its requests, then its trades: where trades begin, one more call has ended.
+    assert sum(a.trade_id is None and b.trade_id is not None for a, b in zip(rows, rows[1:])) <= 8
