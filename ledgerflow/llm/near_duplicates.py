@@ -9,8 +9,9 @@ without comparing all pairs:
 2. In each remaining set, shingles are ordered from rare to frequent. Two sets that link share
    one of their first fifth (the prefix). Sets of one size with the same prefix become a group.
 3. Groups meet at the shingles of their prefixes. First each set is verified against one leader,
-   which joins large families of copies by few comparisons. Then only pairs of sets that meet,
-   pass the bounds on size and position, and aren't in one class yet are expanded and verified.
+   which joins large families of copies by few comparisons. Where classes still meet, one set of
+   each size and position is verified for all like it. Then only pairs of sets that meet, pass the
+   bounds on size and position, and aren't in one class yet are expanded and verified.
 """
 
 from __future__ import annotations
@@ -187,10 +188,13 @@ def _may_link(a: str, b: str) -> Column:
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``(a, b)`` whose sets are similar enough, by their whole sets."""
+    pairs = stored(pairs.distinct(), "near-pairs")
+    # Whole sets are large: those in no pair leave before any is shuffled.
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     a, b = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return pairs.join(a, "a").join(b, "b").filter(
-        100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
+        100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
 def linkable_classes(met: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
@@ -240,20 +244,33 @@ def links(sets: DataFrame) -> DataFrame:
         "node", "size", "token", "place", F.coalesce("component", "node").alias("class"))
     mixed = placed.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
     placed = stored(placed.join(mixed, "token", "left_semi"), "near-mixed")
-    kinds = placed.select("token", "class", "size", "place").distinct()
+    kinds = placed.groupBy("token", "class", "size", "place").agg(F.min("node").alias("one"))
     kind_pairs = kinds.alias("a").join(kinds.alias("b"), F.expr("a.token = b.token and a.class < b.class")) \
                       .filter(_may_link("a", "b")).select(
-        F.col("a.token").alias("token"), *[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("class", "size", "place")])
-    kind_pairs = linkable_classes(stored(kind_pairs, "near-met"), sets, classes)
+        F.col("a.token").alias("token"), *[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("class", "size", "place", "one")])
+    kind_pairs = stored(linkable_classes(stored(kind_pairs, "near-met"), sets, classes), "near-kinds")
+
+    def linked_classes(pairs: DataFrame) -> DataFrame:
+        # One link between two classes is enough: join the classes, not their sets.
+        found = verified(pairs, sets)
+        for side in "ab":
+            named = classes.select(F.col("id").alias(side), F.col("component").alias(f"class_{side}"))
+            found = found.join(named, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
+        return found.select("class_a", "class_b").distinct()
+
+    # One set stands for all of its kind at first. Most classes that link are joined by these, so
+    # that only the few left apart have all their sets compared.
+    tried = stored(linked_classes(kind_pairs.select(F.col("one_a").alias("a"), F.col("one_b").alias("b"))), "near-tried")
+    joined = stored(connected_components(tried, "class_a", "class_b"), "near-joined")
+    for side in "ab":
+        kind_pairs = kind_pairs.join(joined.select(F.col("id").alias(f"class_{side}"), F.col("component").alias(f"joined_{side}")),
+                                     f"class_{side}", "left")
+    kind_pairs = kind_pairs.filter(F.coalesce("joined_a", "class_a") != F.coalesce("joined_b", "class_b"))
     for side in "ab":
         members = placed.select("token", F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "place")])
         kind_pairs = kind_pairs.join(members, ["token", f"class_{side}", f"size_{side}", f"place_{side}"])
-    second = verified(kind_pairs.select("a", "b").distinct(), sets)
-    # One link between two classes is enough: join the classes, not their sets.
-    for side in "ab":
-        named = classes.select(F.col("id").alias(side), F.col("component").alias(f"class_{side}"))
-        second = second.join(named, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
-    merged = stored(connected_components(second.select("class_a", "class_b").distinct(), "class_a", "class_b"), "near-merged") \
+    second = tried.unionByName(linked_classes(kind_pairs.select("a", "b")))
+    merged = stored(connected_components(second, "class_a", "class_b"), "near-merged") \
         .select(F.col("id").alias("old"), F.col("component").alias("new"))
     return (classes.unionByName(merged.select(F.col("old").alias("id"), F.col("old").alias("component"))
                                       .join(classes, "id", "left_anti"))

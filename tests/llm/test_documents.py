@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from array import array
 from collections import Counter
@@ -38,6 +39,27 @@ def test_near_duplicates_match_brute_force(docs):
     assert Counter(map(tuple, got)) == want
 
 
+def test_a_family_of_edited_copies_is_joined_by_few_comparisons(spark, monkeypatch):
+    rng, base = random.Random(5), prose(7, 150).split()
+    copies = []
+    for i in range(200):
+        words = list(base)
+        for place in rng.sample(range(150), 1 + i % 4):
+            words[place] = f"edit{i}"
+        copies.append((i, " ".join(words)))
+    sets, group = [shingles(text) for _, text in copies], list(range(200))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 80 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    compared, verified = [], near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, sets: (
+        compared.append(pairs.distinct().count()), verified(pairs, sets))[1])
+    got = near_duplicates.classes(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert [r.component_id for r in sorted(got, key=lambda r: r.doc_id)] == group
+    assert sum(compared) < 10 * len(copies), compared
+
+
 def test_one_document_of_each_class_stays(docs):
     left = near_duplicates.one_of_each_class(docs)
     assert left.schema == docs.schema
